@@ -25,25 +25,28 @@ def fixed(value: float, places: int) -> str | None:
     return str(Decimal(value).quantize(q, rounding=ROUND_HALF_UP))
 
 
-@F.pandas_udf("string")
-def _fixed6(v: pd.Series) -> pd.Series:
-    return v.map(lambda x: fixed(x, 6))
+def _line_udf():
+    # Built per call so the function travels by value to Python workers and
+    # needs nothing from this package there.
+    def lines(player: pd.Series, position: pd.Series, woba: pd.Series, pct: pd.Series) -> pd.Series:
+        from decimal import ROUND_HALF_UP, Decimal
 
+        q6, q2 = Decimal("0.000001"), Decimal("0.01")
 
-@F.pandas_udf("string")
-def _fixed2(v: pd.Series) -> pd.Series:
-    return v.map(lambda x: fixed(x, 2))
+        def fx(v, q):
+            if v is None or v != v:
+                return None
+            return str(Decimal(v).quantize(q, rounding=ROUND_HALF_UP))
 
+        return pd.Series(
+            [f"{a},{b},{fx(c, q6)},{fx(d, q2)}" for a, b, c, d in zip(player, position, woba, pct)],
+            dtype=object,
+        )
 
-def format_fixed(c: Column, places: int) -> Column:
-    """Column of text with ``places`` (6 or 2) fixed decimals, exact half-up."""
-    if places == 6:
-        return _fixed6(c)
-    if places == 2:
-        return _fixed2(c)
-    raise ValueError("places must be 2 or 6")
+    return F.pandas_udf(lines, "string")
 
 
 def report_line(player: Column, position: Column, woba: Column, pct: Column) -> Column:
-    """``id,position,woba(6 decimals),percentage(2 decimals)`` without spaces."""
-    return F.concat_ws(",", player, position, format_fixed(woba, 6), format_fixed(pct, 2))
+    """``id,position,woba(6 decimals),percentage(2 decimals)`` without spaces, one
+    vectorised (Arrow-batched) pass per batch of report rows."""
+    return _line_udf()(player, position, woba, pct)

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-IS_Y = F.col("inducted") == F.lit("Y")
+
+def _is_y() -> F.Column:
+    return F.col("inducted") == F.lit("Y")
 
 
 def induction_flags(halloffame: DataFrame, category: str | None = None) -> DataFrame:
@@ -16,9 +18,9 @@ def induction_flags(halloffame: DataFrame, category: str | None = None) -> DataF
 
     With ``category`` None the two flags are equal.
     """
-    in_cat = IS_Y if category is None else IS_Y & (F.col("category") == F.lit(category))
+    in_cat = _is_y() if category is None else _is_y() & (F.col("category") == F.lit(category))
     return halloffame.groupBy("player_id").agg(
-        F.bool_or(F.coalesce(IS_Y, F.lit(False))).alias("inducted"),
+        F.bool_or(F.coalesce(_is_y(), F.lit(False))).alias("inducted"),
         F.bool_or(F.coalesce(in_cat, F.lit(False))).alias("member"),
     )
 
@@ -31,7 +33,7 @@ def inductions(halloffame: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("year_id", "category"))
     return (
-        halloffame.where(IS_Y)
+        halloffame.where(_is_y())
         .groupBy("player_id")
         .agg(first.alias("f"))
         .select("player_id", F.col("f.year_id").alias("inducted_year"), F.col("f.category").alias("category"))
@@ -42,7 +44,7 @@ def induction_category(halloffame: DataFrame) -> DataFrame:
     """Category of the earliest 'Y' ballot, 'Player' before others in that year."""
     first = F.min(F.struct("year_id", (F.col("category") != "Player").alias("other"), "category"))
     return (
-        halloffame.where(IS_Y)
+        halloffame.where(_is_y())
         .groupBy("player_id")
         .agg(first.alias("f"))
         .select("player_id", F.col("f.category").alias("category"))
@@ -60,7 +62,7 @@ def ballot_summary(halloffame: DataFrame) -> DataFrame:
         F.min("year_id").alias("first_year"),
         F.max("year_id").alias("last_year"),
         F.max(share).alias("best_share"),
-        F.bool_or(F.coalesce(IS_Y, F.lit(False))).alias("inducted"),
+        F.bool_or(F.coalesce(_is_y(), F.lit(False))).alias("inducted"),
     )
 
 

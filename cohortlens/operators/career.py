@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import rates
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def weighted_rows(
@@ -43,7 +45,7 @@ def weighted_rows(
 
 
 def sum_or_zero(c: str) -> F.Column:
-    return F.coalesce(F.sum(c), ZERO)
+    return F.coalesce(F.sum(c), _zero())
 
 
 def career_sums(rows: DataFrame, keys=("player_id",)) -> DataFrame:
@@ -97,7 +99,7 @@ def career_from_seasons(seasons: DataFrame) -> DataFrame:
     carried thousandths give the exact weighted mean; a den = 0 season adds
     nothing to either sum.
     """
-    contrib = F.when(F.col("den") != 0, F.col("num_m")).otherwise(ZERO)
+    contrib = F.when(F.col("den") != 0, F.col("num_m")).otherwise(_zero())
     sums = seasons.groupBy("player_id").agg(
         F.sum(contrib).alias("num_m"), sum_or_zero("den").alias("den")
     )

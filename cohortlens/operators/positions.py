@@ -25,12 +25,14 @@ LONG_COLUMNS = (
     "g_p", "g_c", "g_1b", "g_2b", "g_3b", "g_ss", "g_lf", "g_cf", "g_rf", "g_of", "g_dh",
 )
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _v(name: str, zero_nulls: bool) -> Column:
     c = F.col(name).cast("bigint")
-    return F.coalesce(c, ZERO) if zero_nulls else c
+    return F.coalesce(c, _zero()) if zero_nulls else c
 
 
 def outfield_games(outfield: str = "parts", zero_nulls: bool = False) -> Column:
@@ -49,7 +51,7 @@ def position_totals(
     """``player_id`` and the eight career totals (NULLs skipped, 0 when all NULL)."""
     per_row = {c: F.col(c).cast("bigint") for c in TOTAL_COLUMNS if c != "g_of"}
     per_row["g_of"] = outfield_games(outfield, zero_nulls)
-    aggs = [F.coalesce(F.sum(per_row[c]), ZERO).alias(c) for c in TOTAL_COLUMNS]
+    aggs = [F.coalesce(F.sum(per_row[c]), _zero()).alias(c) for c in TOTAL_COLUMNS]
     if last_year:
         aggs.append(F.max("year_id").alias("last_year"))
     return appearances.groupBy("player_id").agg(*aggs)
@@ -112,7 +114,7 @@ def games_long(appearances: DataFrame) -> DataFrame:
     so the unpivot never multiplies the input rows.
     """
     sums = appearances.groupBy("player_id").agg(
-        *[F.coalesce(F.sum(F.col(c).cast("bigint")), ZERO).alias(c) for c in LONG_COLUMNS]
+        *[F.coalesce(F.sum(F.col(c).cast("bigint")), _zero()).alias(c) for c in LONG_COLUMNS]
     )
     return sums.unpivot(
         "player_id", list(LONG_COLUMNS), "column", "games"
@@ -127,5 +129,5 @@ def appearance_totals(appearances: DataFrame, counts) -> DataFrame:
     """Every count summed per player (NULLs skipped, 0 when all NULL) and the last season."""
     return appearances.groupBy("player_id").agg(
         F.max("year_id").alias("last_year"),
-        *[F.coalesce(F.sum(F.col(c).cast("bigint")), ZERO).alias(c) for c in counts],
+        *[F.coalesce(F.sum(F.col(c).cast("bigint")), _zero()).alias(c) for c in counts],
     )

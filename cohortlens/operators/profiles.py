@@ -15,47 +15,78 @@ from cohortlens.operators import ballots, career, positions, ranking
 from cohortlens.options import DEFAULT, ReportOptions
 
 
-def profiles(
-    batting: DataFrame,
-    appearances: DataFrame,
-    halloffame: DataFrame,
-    weights: DataFrame,
-    opts: ReportOptions = DEFAULT,
-) -> DataFrame:
-    """``player_id, most_played_position, games, last_year, woba, total_ab, inducted, member``.
-
-    ``inducted``: any 'Y' ballot; ``member``: a 'Y' ballot that qualifies for
-    the cohort (in ``opts.cohort_category`` when set).  Players need weighted
-    batting rows and appearances; players without ballots are not inducted.
-    """
+def career_part(batting: DataFrame, weights: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
+    """``player_id, num_m, den, total_ab, last_year, woba`` over weighted batting rows."""
     sums = career.career_sums(career.weighted_rows(batting, weights, opts.null_counts))
+    return sums.select(
+        "player_id",
+        "num_m",
+        "den",
+        F.col("total_ab").cast("bigint").alias("total_ab"),
+        F.col("last_year").cast("int").alias("last_year"),
+        rates.rate_from_milli(F.col("num_m"), F.col("den"), opts.zero_rate).alias("woba"),
+    )
+
+
+def position_part(appearances: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
+    """``player_id, most_played_position, games`` (and ``last_year`` when it comes
+    from appearances)."""
     by_appearance = opts.last_year_from == "appearances"
     totals = positions.position_totals(
         appearances, opts.outfield, zero_nulls=opts.null_counts == "zero", last_year=by_appearance
     )
     top = positions.leader(opts.tie_order)
-    pos = totals.select(
+    return totals.select(
         "player_id",
         top["label"].alias("most_played_position"),
         top["games"].alias("games"),
-        *(["last_year"] if by_appearance else []),
+        *([F.col("last_year").cast("int").alias("last_year")] if by_appearance else []),
     )
-    if by_appearance:
-        sums = sums.drop("last_year")
-    flags = ballots.induction_flags(halloffame, opts.cohort_category)
-    joined = sums.join(pos, "player_id").join(flags, "player_id", "left")
+
+
+def flags_part(halloffame: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
+    """``player_id, inducted, member``, one row per person on a ballot."""
+    return ballots.induction_flags(halloffame, opts.cohort_category)
+
+
+def combine(career_: DataFrame, position_: DataFrame, flags: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
+    """Join the three per-player parts into profiles (players need both career and position)."""
+    if opts.last_year_from == "appearances":
+        career_ = career_.drop("last_year")
+    joined = career_.join(position_, "player_id").join(flags, "player_id", "left")
     return joined.select(
         "player_id",
         "most_played_position",
         "games",
-        F.col("last_year").cast("int").alias("last_year"),
-        rates.rate_from_milli(F.col("num_m"), F.col("den"), opts.zero_rate).alias("woba"),
-        F.col("total_ab").cast("bigint").alias("total_ab"),
+        "last_year",
+        "woba",
+        "total_ab",
         F.coalesce("inducted", F.lit(False)).alias("inducted"),
         F.coalesce("member", F.lit(False)).alias("member"),
     )
 
 
+def profiles(
+    batting: DataFrame,
+    appearances: DataFrame,
+    halloffame: DataFrame,
+    weights: DataFrame,
+    opts: ReportOptions = DEFAULT,
+) -> DataFrame:
+    """``player_id, most_played_position, games, last_year, woba, total_ab, inducted, member``.
+
+    ``inducted``: any 'Y' ballot; ``member``: a 'Y' ballot that qualifies for
+    the cohort (in ``opts.cohort_category`` when set).  Players need weighted
+    batting rows and appearances; players without ballots are not inducted.
+    """
+    return combine(
+        career_part(batting, weights, opts),
+        position_part(appearances, opts),
+        flags_part(halloffame, opts),
+        opts,
+    )
+
+
 def cohort(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> DataFrame:
     """Cohort members: qualifying inductees retired before the cutoff at reported positions."""
     labels = list(positions_ or opts.positions)

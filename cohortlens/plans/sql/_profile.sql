@@ -7,7 +7,7 @@ weights_milli AS (
   FROM woba_weights
 ),
 terms AS (
-  SELECT b.player_id, b.year_id, b.ab,
+  SELECT b.player_id, b.year_id, b.stint, b.team_id, b.ab,
     m_bb * (b.bb - COALESCE(b.ibb, 0)) + m_hbp * COALESCE(b.hbp, 0)
       + m_1b * (b.h - b.doubles - b.triples - b.hr) + m_2b * b.doubles
       + m_3b * b.triples + m_hr * b.hr AS num_m,

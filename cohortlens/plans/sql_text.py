@@ -17,10 +17,20 @@ def _prelude(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """SQL text of ``sql/<name>.sql`` with the shared ``{profile}`` prelude filled in."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{profile}" in text:
-        text = text.replace("{profile}", _prelude("_profile"))
+    """SQL text of ``sql/<name>.sql`` with shared preludes filled in.
+
+    A placeholder ``{x}`` stands for the common table expressions of
+    ``sql/_x.sql``.
+    """
+    return with_preludes((SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_preludes(text: str) -> str:
+    """Fill every ``{x}`` placeholder of ``text`` with the expressions of ``sql/_x.sql``."""
+    for prelude in SQL_DIR.glob("_*.sql"):
+        mark = "{" + prelude.stem[1:] + "}"
+        if mark in text:
+            text = text.replace(mark, _prelude(prelude.stem))
     return text
 
 
