@@ -166,8 +166,9 @@ def pairs_below(
     replicated to its own and every lower bucket and equi-joined with members on
     ``(group, bucket)``; lower buckets match outright and only the row's own
     bucket needs the value test.  Work is the output size plus one bucket per
-    row, never all pairs of a group.  Column names of the two sides must not
-    clash except ``group``.
+    row, never all pairs of a group.  The members' value comes out as
+    ``member_<value>``; other column names of the two sides must not clash
+    except ``group``.
     """
     bounds = value_bounds(members.select(group, F.col(value).alias("__v")), group, "__v", buckets, accuracy)
     mb = with_bucket(members, bounds, group, value, buckets)
@@ -175,7 +176,7 @@ def pairs_below(
     rb = rb.withColumn("__own", F.col("__bucket")).withColumn(
         "__bucket", F.explode(F.sequence(F.lit(0), F.col("__own")))
     )
-    m = mb.select(*[F.col(c).alias(f"__m_{c}") if c not in (group, "__bucket") else F.col(c) for c in mb.columns])
+    m = mb.withColumnRenamed(value, f"member_{value}")
     joined = rb.join(m, [group, "__bucket"])
-    keep = (F.col("__bucket") < F.col("__own")) | (F.col(f"__m_{value}") < F.col(value))
+    keep = (F.col("__bucket") < F.col("__own")) | (F.col(f"member_{value}") < F.col(value))
     return joined.where(keep).drop("__bucket", "__own")

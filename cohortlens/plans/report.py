@@ -246,10 +246,10 @@ def candidate_cohort_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     pairs = _candidate_pairs(load_profiles(spark, input_dir))
     return pairs.select(
         "candidate_id",
-        F.col("__m_member_id").alias("member_id"),
+        "member_id",
         "most_played_position",
         F.col("woba").alias("candidate_woba"),
-        F.col("__m_woba").alias("member_woba"),
+        F.col("member_woba"),
     )
 
 
@@ -257,7 +257,7 @@ def candidates_with_beaten_list(spark: SparkSession, input_dir: str) -> DataFram
     """Each candidate with the sorted ids of the cohort members they outperform."""
     prof = load_profiles(spark, input_dir)
     lists = _candidate_pairs(prof).groupBy("candidate_id").agg(
-        F.sort_array(F.collect_list("__m_member_id")).alias("beaten_ids")
+        F.sort_array(F.collect_list("member_id")).alias("beaten_ids")
     )
     cands = _eligible(prof).select("player_id", "most_played_position", "woba")
     joined = cands.join(lists, cands.player_id == lists.candidate_id, "left")
