@@ -116,7 +116,7 @@ def cohort_counts(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=Non
     rows = cohort(prof, opts, positions_).select(*cols, F.lit(True).alias("is_member")).unionByName(
         contenders(prof, opts, positions_).select(*cols, F.lit(False).alias("is_member"))
     )
-    return ranking.members_below(rows, "most_played_position", "woba", "is_member")
+    return ranking.members_below(rows, "most_played_position", "woba", "is_member", width=ranking.RATE_WIDTH)
 
 
 def scored_contenders(

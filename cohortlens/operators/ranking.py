@@ -33,6 +33,10 @@ from cohortlens.functions.search import count_below
 
 BUCKETS = 64
 ACCURACY = 10000
+# Fixed-width buckets for rates: 1/1024 wide (exact in binary), clipped to
+# [-4, 4], so at most 8193 buckets per group.
+RATE_WIDTH = 1.0 / 1024
+RATE_SPAN = 4096
 
 
 def value_bounds(
@@ -54,6 +58,18 @@ def with_bucket(
     return joined.select(*df.columns, bucket.alias("__bucket"))
 
 
+def with_fixed_bucket(df: DataFrame, value: str, width: float, span: int) -> DataFrame:
+    """Add ``__bucket = floor(value / width)`` clipped to ``[-span, span]``.
+
+    A deterministic, monotone bucket for values of known scale (rates): no
+    sketch pass, at most ``2 * span + 1`` buckets per group, and values beyond
+    the span share the edge buckets.
+    """
+    b = F.floor(F.col(value) / F.lit(width))
+    clipped = F.least(F.greatest(b, F.lit(-span)), F.lit(span)).cast("int")
+    return df.withColumn("__bucket", clipped)
+
+
 def _offsets(bucketed: DataFrame, group: str, total: str) -> DataFrame:
     """Per ``(group, bucket)``: members in lower buckets (``__offset``) and group size ``n``."""
     per_bucket = bucketed.groupBy(group, "__bucket").agg(F.max(total).alias("__in_bucket"))
@@ -76,20 +92,30 @@ def members_below(
     member: str,
     buckets: int = BUCKETS,
     accuracy: int = ACCURACY,
+    width: float | None = None,
+    span: int = RATE_SPAN,
 ) -> DataFrame:
     """Per distinct ``(group, value)``: ``at`` members with that value, ``below`` members
     strictly below it, and the group's member count ``n``.
 
-    ``member`` is a boolean column; rows with a NULL value are ignored.
+    ``member`` is a boolean column; rows with a NULL value are ignored.  Buckets
+    come from quantile cut points, or, when ``width`` is given, from fixed-width
+    value ranges (one pass less, for values of known scale).
     """
-    distinct = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count_if(F.col(member)).alias("at"))
-    )
-    bucketed = with_bucket(
-        distinct, value_bounds(distinct, group, value, buckets, accuracy), group, value, buckets
-    )
+    rows = df.where(F.col(value).isNotNull())
+    if width is not None:
+        # The bucket is a function of the value, so it joins the grouping key
+        # and the distinct values arrive already placed.
+        bucketed = (
+            with_fixed_bucket(rows, value, width, span)
+            .groupBy(group, "__bucket", value)
+            .agg(F.count_if(F.col(member)).alias("at"))
+        )
+    else:
+        distinct = rows.groupBy(group, value).agg(F.count_if(F.col(member)).alias("at"))
+        bucketed = with_bucket(
+            distinct, value_bounds(distinct, group, value, buckets, accuracy), group, value, buckets
+        )
     w = Window.partitionBy(group, "__bucket")
     counted = bucketed.select(
         group,
@@ -133,12 +159,17 @@ def rank_members(
     tiebreak: str,
     buckets: int = BUCKETS,
     accuracy: int = ACCURACY,
+    width: float | None = None,
+    span: int = RATE_SPAN,
 ) -> DataFrame:
     """``members`` plus ``rank``: 1-based position within the group by (value, tiebreak)."""
-    distinct = members.select(group, value).distinct()
-    bucketed = with_bucket(
-        members, value_bounds(distinct, group, value, buckets, accuracy), group, value, buckets
-    )
+    if width is not None:
+        bucketed = with_fixed_bucket(members, value, width, span)
+    else:
+        distinct = members.select(group, value).distinct()
+        bucketed = with_bucket(
+            members, value_bounds(distinct, group, value, buckets, accuracy), group, value, buckets
+        )
     w = Window.partitionBy(group, "__bucket")
     counted = bucketed.select(
         *members.columns,

@@ -75,7 +75,7 @@ def _member_counts(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     members = profiles.cohort(prof, opts).select(
         "most_played_position", "woba", F.lit(True).alias("is_member")
     )
-    return ranking.members_below(members, "most_played_position", "woba", "is_member")
+    return ranking.members_below(members, "most_played_position", "woba", "is_member", width=ranking.RATE_WIDTH)
 
 
 def cohort_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def cohort_ranked(spark: SparkSession, input_dir: str) -> DataFrame:
     members = profiles.cohort(load_profiles(spark, input_dir)).select(
         "most_played_position", "player_id", "woba"
     )
-    ranked = ranking.rank_members(members, "most_played_position", "woba", "player_id")
+    ranked = ranking.rank_members(members, "most_played_position", "woba", "player_id", width=ranking.RATE_WIDTH)
     return ranked.select("most_played_position", "rank", "player_id", "woba")
 
 

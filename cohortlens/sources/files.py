@@ -63,11 +63,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_single_csv(df: DataFrame, path: str, order=None) -> None:
     """One headed CSV file under ``path``, rows in ``order``, replacing earlier output.
 
-    The sort runs range-partitioned in parallel; only the final write is one
-    task, since the output is a single file by design.
+    A single file is written by one task, so the rows are moved to one
+    partition and sorted there (spilling if needed); a global ``orderBy``
+    would add a sampling job for range bounds and then be coalesced anyway.
     """
-    out = df.orderBy(*order) if order is not None else df
-    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out = df.repartition(1)
+    if order is not None:
+        out = out.sortWithinPartitions(*order)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, columns) -> DataFrame:

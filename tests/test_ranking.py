@@ -27,11 +27,12 @@ def sample_rows(seed=7):
 SCHEMA = "g string, id string, v double, m boolean"
 
 
-@pytest.mark.parametrize("buckets", [2, 4, 64])
-def test_members_below_brute_force(spark, buckets):
+@pytest.mark.parametrize("buckets, width", [(2, None), (4, None), (64, None), (64, 0.05), (64, 1 / 1024)])
+def test_members_below_brute_force(spark, buckets, width):
     rows = sample_rows()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.g, r.v): (r.at, r.below, r.n) for r in ranking.members_below(df, "g", "v", "m", buckets).collect()}
+    counted = ranking.members_below(df, "g", "v", "m", buckets, width=width, span=6)
+    got = {(r.g, r.v): (r.at, r.below, r.n) for r in counted.collect()}
     members = [(g, v) for g, _, v, m in rows if m and v is not None]
     for (g, v), (at, below, n) in got.items():
         assert at == sum(1 for mg, mv in members if mg == g and mv == v)
@@ -53,10 +54,11 @@ def test_order_statistic_brute_force(spark, q):
     assert "D" not in got
 
 
-def test_rank_members_brute_force(spark):
+@pytest.mark.parametrize("width", [None, 0.05])
+def test_rank_members_brute_force(spark, width):
     rows = [r for r in sample_rows() if r[3] and r[2] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.id: r.rank for r in ranking.rank_members(df, "g", "v", "id", 4).collect()}
+    got = {r.id: r.rank for r in ranking.rank_members(df, "g", "v", "id", 4, width=width, span=6).collect()}
     for g in ("A", "B", "C"):
         ordered = sorted((v, i) for gg, i, v, _ in rows if gg == g)
         for rank, (_, i) in enumerate(ordered, start=1):
