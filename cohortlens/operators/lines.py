@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.parsing import int_or_null, is_int_or_empty, trim_line
+from cohortlens.functions.parsing import int_or_null
 
 BATTING_FIELDS = ("player_id", "year_id", "ab", "h", "doubles", "triples", "hr")
 APPEARANCE_FIELDS = (
@@ -21,35 +21,42 @@ BATTING_WIDTH = 7
 APPEARANCE_WIDTH = 22
 
 
-def _numeric_ok(width: int) -> F.Column:
-    fields = F.col("__fields")
-    checks = [is_int_or_empty(F.get(fields, i)) for i in range(1, width)]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return ok
+# A line of each kind, matched whole by one linear regex: the player field,
+# then numeric fields that are empty or an optionally signed run of digits,
+# then (for appearances) six fields that are not read.
+_NUM = r"(,([+-]?[0-9]+)?)"
+BATTING_LINE = rf"^[^,]*{_NUM}{{{BATTING_WIDTH - 1}}}$"
+APPEARANCE_LINE = rf"^[^,]*{_NUM}{{{len(APPEARANCE_FIELDS) - 1}}}(,[^,]*){{{APPEARANCE_WIDTH - len(APPEARANCE_FIELDS)}}}$"
+LINE_PADDING_CHARS = " \t\r\n"
 
 
 def classify(raw_lines: DataFrame) -> DataFrame:
-    """Add ``__fields`` and ``kind``: 'batting', 'appearance', or the reject reason
-    ('blank', 'header', 'field_count', 'bad_value'), the first that applies."""
-    t = trim_line(F.col("line"))
-    with_fields = raw_lines.withColumn("__trimmed", t).withColumn(
-        "__fields", F.split(F.col("__trimmed"), ",", -1)
-    )
-    n = F.size("__fields")
+    """Add ``__line`` (trimmed) and ``kind``: 'batting', 'appearance', or the reject
+    reason ('blank', 'header', 'field_count', 'bad_value'), the first that applies.
+
+    Each line is trimmed once, its commas counted once and, when the count
+    fits a kind, matched once against that kind's pattern; no per-field work
+    happens for rejected lines, however long.
+    """
+    t = F.btrim(F.col("line"), F.lit(LINE_PADDING_CHARS))
+    with_line = raw_lines.withColumn("__line", t)
+    line = F.col("__line")
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
     kind = (
-        F.when(F.col("__trimmed") == "", F.lit("blank"))
-        .when(F.col("__trimmed").startswith("playerID"), F.lit("header"))
-        .when(n == BATTING_WIDTH, F.when(_numeric_ok(BATTING_WIDTH), F.lit("batting")).otherwise(F.lit("bad_value")))
-        .when(n == APPEARANCE_WIDTH, F.when(_numeric_ok(len(APPEARANCE_FIELDS)), F.lit("appearance")).otherwise(F.lit("bad_value")))
+        F.when(line == "", F.lit("blank"))
+        .when(line.startswith("playerID"), F.lit("header"))
+        .when(commas == BATTING_WIDTH - 1,
+              F.when(line.rlike(BATTING_LINE), F.lit("batting")).otherwise(F.lit("bad_value")))
+        .when(commas == APPEARANCE_WIDTH - 1,
+              F.when(line.rlike(APPEARANCE_LINE), F.lit("appearance")).otherwise(F.lit("bad_value")))
         .otherwise(F.lit("field_count"))
     )
-    return with_fields.withColumn("kind", kind)
+    return with_line.withColumn("kind", kind)
 
 
 def _records(classified: DataFrame, kind: str, names) -> DataFrame:
-    f = F.col("__fields")
+    # Split only as far as the fields read; the rest stays in one last element.
+    f = F.split(F.col("__line"), ",", len(names) + 1)
     cols = [F.get(f, 0).alias("player_id")] + [
         int_or_null(F.get(f, i)).alias(name) for i, name in enumerate(names) if i > 0
     ]
