@@ -20,8 +20,9 @@ Instead values are cut into ranges:
 
 Values are first reduced to one row per distinct ``(group, value)`` with the
 member count, so a value repeated by many rows is one row and cannot skew a
-bucket.  The cut points only steer the work: any cut points give the exact
-counts, because offsets and in-bucket counts come from the same shuffle.
+bucket.  The cut points only steer the work: any fixed cut points give the exact
+counts.  Quantile cut points are checkpointed so that they stay fixed; for
+rates a fixed-width bucket (a function of the value alone) needs no sketch.
 """
 
 from __future__ import annotations
@@ -42,11 +43,18 @@ RATE_SPAN = 4096
 def value_bounds(
     df: DataFrame, group: str, value: str, buckets: int = BUCKETS, accuracy: int = ACCURACY
 ) -> DataFrame:
-    """``group, __bounds``: ``buckets - 1`` approximate quantile cut points per group."""
+    """``group, __bounds``: ``buckets - 1`` approximate quantile cut points per group.
+
+    The sketch's merge order is not fixed, so a recomputed stage could get
+    other cut points; the small table (one array per group) is therefore
+    checkpointed to the session's checkpoint folder, and every use, including
+    recomputation after a lost executor, sees the same cut points.
+    """
     fractions = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(group).agg(
+    bounds = df.groupBy(group).agg(
         F.percentile_approx(F.col(value), fractions, accuracy).alias("__bounds")
     )
+    return bounds.checkpoint(eager=True)
 
 
 def with_bucket(
