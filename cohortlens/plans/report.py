@@ -137,6 +137,29 @@ def overlooked_by_quantile(spark: SparkSession, input_dir: str, q: float = 0.5)
     return rep.select(F.lit(q).cast("double").alias("q"), *rep.columns)
 
 
+def overlooked_quantile_sweep(
+    spark: SparkSession, input_dir: str, quantiles=(0.25, 0.5, 0.75)
+) -> DataFrame:
+    """The report at several cohort percentiles from one ranking pass.
+
+    Cohort counts are computed once; each contender row is replicated once per
+    percentile (a fixed, small list) and kept where it clears that bar, so the
+    list for every bar costs one plan instead of one job per bar.
+    """
+    prof = load_profiles(spark, input_dir)
+    scored = profiles.scored_contenders(prof)
+    qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
+    per_q = scored.select("*", qs)
+    k = F.ceil(F.col("q") * F.col("n")).cast("bigint")
+    return per_q.where(F.col("beaten") >= k).select(
+        "q",
+        "player_id",
+        "most_played_position",
+        "woba",
+        rates.percentage(F.col("beaten"), F.col("n")).alias("percentage"),
+    )
+
+
 def position_report(
     spark: SparkSession,
     input_dir: str,

@@ -48,3 +48,14 @@ def test_flagship_plan_shape(spark):
     scans = [line for line in plan.splitlines() if "batting.parquet" in line]
     assert scans and all("rbi" not in s and "gidp" not in s for s in scans)
     assert all("PushedFilters: [IsNotNull(year_id)" in s for s in scans)
+
+
+def test_raising_the_bar_never_adds_a_player(spark):
+    rows = report.overlooked_quantile_sweep(spark, data("sf0.01"), (0.25, 0.5, 0.75, 1.0)).collect()
+    by_q = {}
+    for r in rows:
+        by_q.setdefault(r.q, set()).add(r.player_id)
+    qs = sorted(by_q)
+    assert all(by_q[a] >= by_q[b] for a, b in zip(qs, qs[1:]))
+    base = {r.player_id for r in report.overlooked_report(report.load_profiles(spark, data("sf0.01"))).collect()}
+    assert by_q[0.25] == base

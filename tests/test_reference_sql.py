@@ -43,6 +43,7 @@ JOBS = {
     "inductee_standing": report.inductee_standing,
     "overlooked_candidates": report.overlooked_candidates,
     "overlooked_by_quantile": report.overlooked_by_quantile,
+    "overlooked_quantile_sweep": report.overlooked_quantile_sweep,
     "position_report": report.position_report,
     "report_text_lines": report.report_text_lines,
     "report_after_updates": report.report_after_updates,
