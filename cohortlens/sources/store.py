@@ -40,3 +40,14 @@ def materialize_replace(df: DataFrame, path: str, fmt: str = "parquet") -> DataF
     """
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it from several branches.
+
+    Branches that prune columns differently do not share exchanges, so an
+    aggregate they all start from would be computed once per branch.  A
+    reliable checkpoint (to ``spark.checkpoint.dir``) stores it once, and also
+    cuts the lineage, so a lost executor does not replay the scans behind it.
+    """
+    return df.checkpoint(eager=True)
