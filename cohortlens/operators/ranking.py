@@ -169,26 +169,44 @@ def rank_members(
     accuracy: int = ACCURACY,
     width: float | None = None,
     span: int = RATE_SPAN,
+    prefix: int = 2,
 ) -> DataFrame:
-    """``members`` plus ``rank``: 1-based position within the group by (value, tiebreak)."""
-    if width is not None:
-        bucketed = with_fixed_bucket(members, value, width, span)
-    else:
-        distinct = members.select(group, value).distinct()
-        bucketed = with_bucket(
-            members, value_bounds(distinct, group, value, buckets, accuracy), group, value, buckets
-        )
-    w = Window.partitionBy(group, "__bucket")
-    counted = bucketed.select(
+    """``members`` plus ``rank``: 1-based position within the group by (value, tiebreak).
+
+    rank = members strictly below the value (:func:`members_below`, over
+    distinct values) + members with the same value and a smaller ``tiebreak``
+    + 1.  Ties are ranked inside ranges of the tiebreak's first ``prefix``
+    characters (prefix order agrees with string order), with offsets per
+    range, so a value shared by a great many members is spread over many
+    tasks instead of sorted in one.
+    """
+    flagged = members.select(group, value, F.lit(True).alias("__m"))
+    below = members_below(flagged, group, value, "__m", buckets, accuracy, width, span).select(
+        group, value, F.col("below").alias("__below")
+    )
+    keyed = members.withColumn("__pre", F.substring(F.col(tiebreak), 1, prefix))
+    w = Window.partitionBy(group, value, "__pre")
+    ranked = keyed.select(
         *members.columns,
-        "__bucket",
-        F.row_number().over(w.orderBy(value, tiebreak)).alias("__rn"),
-        F.count("*").over(w).alias("__in_bucket_total"),
+        "__pre",
+        F.row_number().over(w.orderBy(tiebreak)).alias("__rn"),
+        F.count("*").over(w).alias("__in_range"),
     )
-    offsets = _offsets(counted, group, "__in_bucket_total")
-    return counted.join(F.broadcast(offsets), [group, "__bucket"]).select(
-        *members.columns, (F.col("__offset") + F.col("__rn")).cast("int").alias("rank")
+    ranges = ranked.groupBy(group, value, "__pre").agg(F.max("__in_range").alias("__in_range"))
+    tie_offsets = ranges.select(
+        group,
+        value,
+        "__pre",
+        F.coalesce(
+            F.sum("__in_range").over(
+                Window.partitionBy(group, value).orderBy("__pre").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0).cast("bigint"),
+        ).alias("__tie_offset"),
     )
+    out = ranked.join(tie_offsets, [group, value, "__pre"]).join(below, [group, value])
+    rank = F.col("__below") + F.col("__tie_offset") + F.col("__rn")
+    return out.select(*members.columns, rank.cast("int").alias("rank"))
 
 
 def pairs_below(

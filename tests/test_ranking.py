@@ -54,11 +54,12 @@ def test_order_statistic_brute_force(spark, q):
     assert "D" not in got
 
 
-@pytest.mark.parametrize("width", [None, 0.05])
-def test_rank_members_brute_force(spark, width):
+@pytest.mark.parametrize("width, prefix", [(None, 2), (0.05, 1), (0.05, 4)])
+def test_rank_members_brute_force(spark, width, prefix):
     rows = [r for r in sample_rows() if r[3] and r[2] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.id: r.rank for r in ranking.rank_members(df, "g", "v", "id", 4, width=width, span=6).collect()}
+    ranked = ranking.rank_members(df, "g", "v", "id", 4, width=width, span=6, prefix=prefix)
+    got = {r.id: r.rank for r in ranked.collect()}
     for g in ("A", "B", "C"):
         ordered = sorted((v, i) for gg, i, v, _ in rows if gg == g)
         for rank, (_, i) in enumerate(ordered, start=1):
