@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import batting, report
 from cohortlens.operators import profiles
-from conftest import data
+from support import data
 
 
 def test_approx_threshold_within_rank_error(spark):

@@ -5,7 +5,7 @@ import pytest
 
 from cohortlens.plans import ballots, batting, documents, fielding, lines, report, variants
 from cohortlens.plans.sql_text import reference_sql
-from conftest import duck_for, rows_of
+from support import duck_for, rows_of
 
 JOBS = {
     "woba_terms": batting.woba_terms,
@@ -61,7 +61,7 @@ JOBS = {
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sample, name):
-    from conftest import data
+    from support import data
 
     df = JOBS[name](spark, data(sample))
     got = df.collect()
@@ -73,7 +73,7 @@ def test_job_matches_reference_sql(spark, sample, name):
 def test_cohort_summary_matches_reference_sql(spark):
     """The mean is a floating-point sum whose rounding depends on summation
     order, so it is compared to 1e-12 relative; every other column exactly."""
-    from conftest import data
+    from support import data
 
     got = {r.most_played_position: r for r in report.cohort_summary(spark, data("sf0.01")).collect()}
     ref = duck_for("sf0.01").execute(reference_sql("cohort_summary"))

@@ -11,7 +11,7 @@ from cohortlens.operators import lines
 from cohortlens.plans import ingest
 from cohortlens.sources import files, jdbc, loader
 from cohortlens.sources.tables import BATTING, HALLOFFAME, ddl
-from conftest import data, rows_of
+from support import data, rows_of
 
 
 def test_ballot_csv_binds_by_name(spark, tmp_path):

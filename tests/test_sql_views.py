@@ -4,7 +4,7 @@ form, and a label is a bound value, never query text."""
 import pytest
 
 from cohortlens.plans import report, sql_views
-from conftest import data, rows_of
+from support import data, rows_of
 
 
 @pytest.mark.parametrize("position", ["DH", "C", "OF"])

@@ -7,7 +7,7 @@ from decimal import Decimal
 from cohortlens.operators import career, cleaning
 from cohortlens.sources.tables import BATTING, BATTING_UPDATES, RAW_LINES, WOBA_WEIGHTS, ddl
 from cohortlens.streaming import jobs
-from conftest import rows_of
+from support import rows_of
 
 
 def weights(spark):
