@@ -19,9 +19,11 @@ from cohortlens.sources.tables import read_inputs
 
 def _stored_profiles(spark: SparkSession, input_dir: str, opts: ReportOptions, base: str) -> DataFrame:
     b, a, h, w = read_inputs(spark, input_dir, "batting", "appearances", "halloffame", "woba_weights")
-    flags = store.materialize_replace(profiles.flags_part(h, opts), base + "/inducted_players")
-    pos = store.materialize_replace(profiles.position_part(a, opts), base + "/player_position")
-    car = store.materialize_replace(profiles.career_part(b, w, opts), base + "/career_woba")
+    flags, pos, car = store.materialize_all([
+        (profiles.flags_part(h, opts), base + "/inducted_players"),
+        (profiles.position_part(a, opts), base + "/player_position"),
+        (profiles.career_part(b, w, opts), base + "/career_woba"),
+    ])
     return store.materialize_replace(profiles.combine(car, pos, flags, opts), base + "/player_stats")
 
 
@@ -62,14 +64,16 @@ def profile_documents(spark: SparkSession, input_dir: str, output_dir: str | Non
     base = store.job_dir(spark, "profile_documents", output_dir)
     opts = PLAYERS_ONLY
     b, a, h, w = read_inputs(spark, input_dir, "batting", "appearances", "halloffame", "woba_weights")
-    inducted = store.materialize_replace(ballots.induction_category(h), base + "/inducted_players")
     totals = positions.position_totals(a, "total", zero_nulls=True)
     top = positions.leader(opts.tie_order)
-    pos = store.materialize_replace(
-        totals.select("player_id", F.struct(top["label"].alias("k"), top["games"].alias("v")).alias("most_played_position")),
-        base + "/player_position",
+    position_docs = totals.select(
+        "player_id", F.struct(top["label"].alias("k"), top["games"].alias("v")).alias("most_played_position")
     )
-    car = store.materialize_replace(profiles.career_part(b, w, opts), base + "/career_woba")
+    inducted, pos, car = store.materialize_all([
+        (ballots.induction_category(h), base + "/inducted_players"),
+        (position_docs, base + "/player_position"),
+        (profiles.career_part(b, w, opts), base + "/career_woba"),
+    ])
     stats = car.join(pos, "player_id", "left").join(inducted, "player_id", "left").select(
         "player_id",
         F.col("woba").alias("career_woba"),

@@ -9,6 +9,8 @@ writes its result idempotent on rerun.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +53,16 @@ def shared(df: DataFrame) -> DataFrame:
     cuts the lineage, so a lost executor does not replay the scans behind it.
     """
     return df.checkpoint(eager=True)
+
+
+def materialize_all(pairs) -> list[DataFrame]:
+    """Store several independent DataFrames at once, each replacing its path.
+
+    Each write is its own Spark job; submitting them from separate threads
+    lets the scheduler run them side by side instead of one after another.
+    Returns the stored copies in the order given.
+    """
+    pairs = list(pairs)
+    with ThreadPoolExecutor(max_workers=max(1, len(pairs))) as pool:
+        futures = [pool.submit(materialize_replace, df, path) for df, path in pairs]
+        return [f.result() for f in futures]
