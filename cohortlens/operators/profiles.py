@@ -87,9 +87,9 @@ def profiles(
     )
 
 
-def cohort(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> DataFrame:
+def cohort(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     """Cohort members: qualifying inductees retired before the cutoff at reported positions."""
-    labels = list(positions_ or opts.positions)
+    labels = list(opts.positions)
     return prof.where(
         F.col("member")
         & (F.col("last_year") < opts.cutoff)
@@ -98,9 +98,9 @@ def cohort(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> D
     )
 
 
-def contenders(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> DataFrame:
+def contenders(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     """Players who could be reported: never inducted, retired, above the at-bat floor."""
-    labels = list(positions_ or opts.positions)
+    labels = list(opts.positions)
     return prof.where(
         ~F.col("inducted")
         & (F.col("last_year") < opts.cutoff)
@@ -110,25 +110,25 @@ def contenders(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None)
     )
 
 
-def cohort_counts(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> DataFrame:
+def cohort_counts(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     """Per distinct (position, woba) of cohort and contenders: ``at``, ``below``, ``n``."""
     cols = ["most_played_position", "woba"]
-    rows = cohort(prof, opts, positions_).select(*cols, F.lit(True).alias("is_member")).unionByName(
-        contenders(prof, opts, positions_).select(*cols, F.lit(False).alias("is_member"))
+    rows = cohort(prof, opts).select(*cols, F.lit(True).alias("is_member")).unionByName(
+        contenders(prof, opts).select(*cols, F.lit(False).alias("is_member"))
     )
     return ranking.members_below(rows, "most_played_position", "woba", "is_member", width=ranking.RATE_WIDTH)
 
 
 def scored_contenders(
-    prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None, counts: DataFrame | None = None
+    prof: DataFrame, opts: ReportOptions = DEFAULT, counts: DataFrame | None = None
 ) -> DataFrame:
     """Contenders with ``beaten`` (cohort members strictly below), ``n`` and ``k``.
 
     A contender clears the threshold (the k-th smallest member value) exactly
     when ``beaten >= k``, so one count answers both questions.
     """
-    counts = counts if counts is not None else cohort_counts(prof, opts, positions_)
-    scored = contenders(prof, opts, positions_).join(
+    counts = counts if counts is not None else cohort_counts(prof, opts)
+    scored = contenders(prof, opts).join(
         counts.select("most_played_position", "woba", F.col("below").alias("beaten"), "n"),
         ["most_played_position", "woba"],
     )
@@ -136,9 +136,9 @@ def scored_contenders(
     return scored.withColumn("k", k).where(F.col("n") > 0)
 
 
-def report(prof: DataFrame, opts: ReportOptions = DEFAULT, positions_=None) -> DataFrame:
+def report(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     """``player_id, most_played_position, woba, percentage, beaten, n`` of reported players."""
-    s = scored_contenders(prof, opts, positions_)
+    s = scored_contenders(prof, opts)
     return s.where(F.col("beaten") >= F.col("k")).select(
         "player_id",
         "most_played_position",
