@@ -32,7 +32,7 @@ def raw_lines_rejects(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def line_profiles(raw: DataFrame, halloffame: DataFrame, weights: DataFrame) -> DataFrame:
-    """Profiles from text-line records, folded per player as the line reducer does.
+    """Profiles from text-line records, folded per player.
 
     Batting records are first merged per season (stints summed, hits-only
     terms; a season joins the rate only when weighted and its at-bats are

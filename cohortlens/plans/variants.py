@@ -1,9 +1,9 @@
 """Report variants with other rule sets, and the document-form profile.
 
 The variants store their intermediate tables (inductees, positions, careers,
-profiles) as the older pipelines did; each stored table replaces the earlier
-one, and later steps read the stored copy, so a failure late in the job does
-not recompute the early aggregates.
+profiles) so that other tools can read them; each stored table replaces the
+earlier one, and later steps read the stored copy, so a failure late in the
+job does not recompute the early aggregates.
 """
 
 from __future__ import annotations

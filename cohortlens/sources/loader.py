@@ -4,7 +4,7 @@ Each load carries a ``load_id`` and writes the partition ``load_id=<id>`` of
 the collection with dynamic partition overwrite.  Files appear only when the
 load's job commits, so a load stopped midway leaves nothing of itself, and
 rerunning the same load rewrites its own partition: each input line is stored
-exactly once.  A new load id appends every row again, as a loader does.
+exactly once.  A new load id appends every row again (a deliberate reload).
 """
 
 from __future__ import annotations
