@@ -108,7 +108,9 @@ def members_below(
 
     ``member`` is a boolean column; rows with a NULL value are ignored.  Buckets
     come from quantile cut points, or, when ``width`` is given, from fixed-width
-    value ranges (one pass less, for values of known scale).
+    value ranges (one pass less, for values of known scale).  ``group`` should
+    have few values (positions): the per-bucket offsets table has one row per
+    occupied (group, bucket) and is broadcast.
     """
     rows = df.where(F.col(value).isNotNull())
     if width is not None:

@@ -104,7 +104,8 @@ def overlooked_hits_only(spark: SparkSession, input_dir: str, output_dir: str |
     """The report from text lines using hits alone, written as headerless text lines."""
     path = store.job_dir(spark, "overlooked_hits_only", output_dir) + "/lines"
     raw, hof, w = read_inputs(spark, input_dir, "raw_lines", "halloffame", "woba_weights")
-    rep = profiles.report(store.shared(line_profiles(raw, hof, w)), DEFAULT)
+    shared = store.job_dir(spark, "overlooked_hits_only", output_dir) + "/shared_profiles"
+    rep = profiles.report(store.shared(line_profiles(raw, hof, w), shared), DEFAULT)
     out = rep.select(
         report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
     )

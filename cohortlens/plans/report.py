@@ -38,11 +38,17 @@ def load_profiles(
 
 
 def shared_profiles(
-    spark: SparkSession, input_dir: str, opts: ReportOptions = DEFAULT, batting: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    job: str,
+    opts: ReportOptions = DEFAULT,
+    batting: DataFrame | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Profiles stored once for jobs that rank contenders against the cohort
-    (the ranking and the contender rows both start from them)."""
-    return store.shared(load_profiles(spark, input_dir, opts, batting))
+    """Profiles stored once (in the job's folder) for jobs that rank contenders
+    against the cohort: the ranking and the contender rows both start from them."""
+    path = store.job_dir(spark, job, output_dir) + "/shared_profiles"
+    return store.shared(load_profiles(spark, input_dir, opts, batting), path)
 
 
 def profile_table(prof: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def _eligible(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
 
 def eligible_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Non-inducted players above their position's threshold, floor and cutoff."""
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "eligible_candidates")
     thresholds = ranking.order_statistic(
         _member_counts(prof), "most_played_position", "woba", DEFAULT.quantile
     ).select("most_played_position", F.col("woba").alias("threshold"))
@@ -113,7 +119,7 @@ def eligible_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def players_beaten(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per eligible candidate: cohort members strictly below, cohort size and share."""
-    e = _eligible(shared_profiles(spark, input_dir))
+    e = _eligible(shared_profiles(spark, input_dir, "players_beaten"))
     return e.select(
         "player_id",
         "most_played_position",
@@ -133,7 +139,7 @@ def overlooked_candidates(spark: SparkSession, input_dir: str, output_dir: str |
     Returns the written report read back.
     """
     path = store.job_dir(spark, "overlooked_candidates", output_dir) + "/report"
-    rep = overlooked_report(shared_profiles(spark, input_dir))
+    rep = overlooked_report(shared_profiles(spark, input_dir, "overlooked_candidates", output_dir=output_dir))
     files.write_single_csv(rep, path, profiles.report_order(DEFAULT.positions))
     return files.read_report_csv(spark, path, REPORT_COLUMNS)
 
@@ -141,7 +147,7 @@ def overlooked_candidates(spark: SparkSession, input_dir: str, output_dir: str |
 def overlooked_by_quantile(spark: SparkSession, input_dir: str, q: float = 0.5) -> DataFrame:
     """The report with the cohort percentile ``q`` as a parameter (rank ceil(q*n))."""
     opts = DEFAULT.with_(quantile=q)
-    rep = overlooked_report(shared_profiles(spark, input_dir), opts)
+    rep = overlooked_report(shared_profiles(spark, input_dir, "overlooked_by_quantile"), opts)
     return rep.select(F.lit(q).cast("double").alias("q"), *rep.columns)
 
 
@@ -154,7 +160,7 @@ def overlooked_quantile_sweep(
     percentile (a fixed, small list) and kept where it clears that bar, so the
     list for every bar costs one plan instead of one job per bar.
     """
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "overlooked_quantile_sweep")
     scored = profiles.scored_contenders(prof)
     qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
     per_q = scored.select("*", qs)
@@ -181,13 +187,13 @@ def position_report(
     The label is compared as a value (``isin``), never spliced into query text.
     """
     opts = DEFAULT.with_(positions=(position,), cutoff=cutoff, min_ab=min_ab, quantile=q)
-    return overlooked_report(shared_profiles(spark, input_dir, opts), opts)
+    return overlooked_report(shared_profiles(spark, input_dir, "position_report", opts), opts)
 
 
 def report_text_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report as headerless ``id,position,woba,percentage`` lines, fixed decimals."""
     path = store.job_dir(spark, "report_text_lines", output_dir) + "/lines"
-    rep = overlooked_report(shared_profiles(spark, input_dir))
+    rep = overlooked_report(shared_profiles(spark, input_dir, "report_text_lines", output_dir=output_dir))
     lines = rep.select(
         report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
     )
@@ -199,7 +205,7 @@ def report_after_updates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The report on batting after merging the later release of corrections."""
     batting, updates = read_inputs(spark, input_dir, "batting", "batting_updates")
     merged = cleaning.merge_updates(batting, updates)
-    return overlooked_report(shared_profiles(spark, input_dir, batting=merged))
+    return overlooked_report(shared_profiles(spark, input_dir, "report_after_updates", batting=merged))
 
 
 def cohort_ranked(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -213,7 +219,7 @@ def cohort_ranked(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def inductee_standing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per cohort member: peers strictly below, share of the cohort, under-threshold flag."""
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "inductee_standing")
     members = profiles.cohort(prof)
     counts = _member_counts(prof)
     thresholds = ranking.order_statistic(counts, "most_played_position", "woba", DEFAULT.quantile).select(
@@ -233,7 +239,7 @@ def inductee_standing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cohort_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per position with members: size, min/25th/median/mean/max rate, candidates found."""
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "cohort_summary")
     counts = profiles.cohort_counts(prof)
     stats = profiles.cohort(prof).groupBy("most_played_position").agg(
         F.count("*").alias("n"),
@@ -274,7 +280,7 @@ def _candidate_pairs(prof: DataFrame) -> DataFrame:
 
 def candidate_cohort_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every (candidate, cohort member) at one position where the candidate rates higher."""
-    pairs = _candidate_pairs(shared_profiles(spark, input_dir))
+    pairs = _candidate_pairs(shared_profiles(spark, input_dir, "candidate_cohort_pairs"))
     return pairs.select(
         "candidate_id",
         "member_id",
@@ -286,7 +292,7 @@ def candidate_cohort_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def candidates_with_beaten_list(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each candidate with the sorted ids of the cohort members they outperform."""
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "candidates_with_beaten_list")
     lists = _candidate_pairs(prof).groupBy("candidate_id").agg(
         F.sort_array(F.collect_list("member_id")).alias("beaten_ids")
     )
@@ -320,7 +326,7 @@ def approx_players_beaten(spark: SparkSession, input_dir: str, accuracy: int = 1
     """
     from cohortlens.functions.search import with_count_below
 
-    prof = shared_profiles(spark, input_dir)
+    prof = shared_profiles(spark, input_dir, "approx_players_beaten")
     fractions = [(j - 0.5) / SKETCH_POINTS for j in range(1, SKETCH_POINTS + 1)]
     sketch = profiles.cohort(prof).groupBy("most_played_position").agg(
         F.percentile_approx("woba", fractions, accuracy).alias("__q")

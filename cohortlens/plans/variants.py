@@ -49,7 +49,7 @@ def overlooked_by_appearance(spark: SparkSession, input_dir: str, output_dir: st
 
     base = store.job_dir(spark, "overlooked_by_appearance", output_dir)
     b, a, h, w = read_inputs(spark, input_dir, "batting", "appearances", "halloffame", "woba_weights")
-    prof = store.shared(profiles.profiles(b, a, h, w, BY_APPEARANCE))
+    prof = store.shared(profiles.profiles(b, a, h, w, BY_APPEARANCE), base + "/shared_profiles")
     rep = profiles.report(prof, BY_APPEARANCE).select(*[c for c, _ in REPORT_COLUMNS])
     files.write_single_csv(rep, base + "/report", profiles.report_order(BY_APPEARANCE.positions))
     return files.read_report_csv(spark, base + "/report", REPORT_COLUMNS)

@@ -44,15 +44,16 @@ def materialize_replace(df: DataFrame, path: str, fmt: str = "parquet") -> DataF
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
-def shared(df: DataFrame) -> DataFrame:
+def shared(df: DataFrame, path: str) -> DataFrame:
     """Compute ``df`` once for a plan that reads it from several branches.
 
     Branches that prune columns differently do not share exchanges, so an
-    aggregate they all start from would be computed once per branch.  A
-    reliable checkpoint (to ``spark.checkpoint.dir``) stores it once, and also
-    cuts the lineage, so a lost executor does not replay the scans behind it.
+    aggregate they all start from would be computed once per branch.  Storing
+    it as Parquet at ``path`` (replaced on every run, so it never piles up)
+    computes it once, cuts the lineage so a lost executor does not replay the
+    scans behind it, and keeps column pruning for the readers.
     """
-    return df.checkpoint(eager=True)
+    return materialize_replace(df, path)
 
 
 def materialize_all(pairs) -> list[DataFrame]:
