@@ -59,3 +59,18 @@ def test_raising_the_bar_never_adds_a_player(spark):
     assert all(by_q[a] >= by_q[b] for a, b in zip(qs, qs[1:]))
     base = {r.player_id for r in report.overlooked_report(report.load_profiles(spark, data("sf0.01"))).collect()}
     assert by_q[0.25] == base
+
+
+def test_report_windows_are_bucketed(spark):
+    rep = report.overlooked_report(report.load_profiles(spark, data("sf0.01")))
+    plan = rep._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        spec = line.split("windowspecdefinition(", 1)[1]
+        keys = spec.split("specifiedwindowframe", 1)[0]
+        # Every window over contender or member rows is split by value bucket;
+        # only the per-bucket totals (at most 8193 rows a position) are
+        # windowed by position alone, to turn totals into offsets.
+        assert "__bucket" in keys or "__in_bucket" in line
