@@ -27,6 +27,13 @@ from cohortlens.streaming import delta_log
 
 CAREER_SCHEMA = "player_id string, num_m bigint, den bigint, total_ab bigint, last_year int"
 KEY = list(cleaning.KEY)
+# Logged key versions: the key, then loaded_at and change, then the other batting columns.
+_VERSIONS_DDL = (
+    ", ".join(f"{c} {t}" for c, t in BATTING if c in KEY)
+    + ", loaded_at timestamp, change string, "
+    + ", ".join(f"{c} {t}" for c, t in BATTING if c not in KEY)
+)
+_COUNTS_DDL = "file_name string, batting bigint, appearances bigint, rejected bigint"
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -69,7 +76,7 @@ def current_career_rates(spark: SparkSession, out_dir: str) -> DataFrame:
     """``player_id, woba, total_ab, last_year`` from the latest sums of each player."""
     from pyspark.sql.types import _parse_datatype_string
 
-    log = delta_log.read_log(spark, f"{out_dir}/sums", _parse_datatype_string(CAREER_SCHEMA))
+    log = delta_log.read_current(spark, f"{out_dir}/sums", _parse_datatype_string(CAREER_SCHEMA))
     latest = delta_log.latest_per_key(log, ["player_id"])
     return latest.select(
         "player_id",
@@ -115,12 +122,8 @@ def current_batting(spark: SparkSession, base: DataFrame, out_dir: str) -> DataF
     from pyspark.sql.types import StructType
 
     cols = [c for c, _ in BATTING]
-    schema = StructType.fromDDL(
-        ", ".join(f"{c} {t}" for c, t in [(k, t) for k, t in BATTING if k in KEY])
-        + ", loaded_at timestamp, change string, "
-        + ", ".join(f"{c} {t}" for c, t in BATTING if c not in KEY)
-    )
-    log = delta_log.read_log(spark, f"{out_dir}/versions", schema)
+    schema = StructType.fromDDL(_VERSIONS_DDL)
+    log = delta_log.read_current(spark, f"{out_dir}/versions", schema)
     # The newest version of a key is the greatest (loaded_at, row) over all batches.
     return cleaning.merge_updates(base.select(*cols), log.drop("batch_id"))
 
@@ -162,10 +165,38 @@ def routed_file_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_name, batting, appearances, rejected`` summed over all batches."""
     from pyspark.sql.types import StructType
 
-    schema = StructType.fromDDL("file_name string, batting bigint, appearances bigint, rejected bigint")
-    log = delta_log.read_log(spark, f"{out_dir}/counts", schema)
+    schema = StructType.fromDDL(_COUNTS_DDL)
+    log = delta_log.read_current(spark, f"{out_dir}/counts", schema)
     return log.groupBy("file_name").agg(
         F.sum("batting").alias("batting"),
         F.sum("appearances").alias("appearances"),
         F.sum("rejected").alias("rejected"),
     )
+
+
+def compact_outputs(spark: SparkSession, out_dir: str, kind: str) -> int | None:
+    """Fold the output log of a stopped stream (``kind``: 'career', 'upsert' or
+    'routing') into a snapshot; returns the last batch id it covers."""
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    if kind == "career":
+        schema = _parse_datatype_string(CAREER_SCHEMA)
+        return delta_log.compact(
+            spark, f"{out_dir}/sums", schema, lambda rows: delta_log.latest_per_key(rows, ["player_id"], keep_batch=True)
+        )
+    if kind == "upsert":
+        schema = StructType.fromDDL(_VERSIONS_DDL)
+        cols = [c for c, _ in BATTING]
+        return delta_log.compact(
+            spark, f"{out_dir}/versions", schema,
+            lambda rows: cleaning.current_updates(rows, cols).withColumn("batch_id", F.lit(0).cast("long")),
+        )
+    if kind == "routing":
+        schema = StructType.fromDDL(_COUNTS_DDL)
+        return delta_log.compact(
+            spark, f"{out_dir}/counts", schema,
+            lambda rows: rows.groupBy("file_name").agg(
+                *[F.sum(c).alias(c) for c in ("batting", "appearances", "rejected")]
+            ).withColumn("batch_id", F.lit(0).cast("long")),
+        )
+    raise ValueError(f"unknown stream output kind: {kind}")

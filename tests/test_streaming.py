@@ -77,3 +77,31 @@ def test_route_stream_counts_each_line_once(spark, tmp_path):
     jobs.route_lines_stream(spark, src, out).awaitTermination()
     got = sorted(tuple(r) for r in jobs.routed_file_counts(spark, out).collect())
     assert got == [("f1", 1, 0, 2), ("f2", 0, 0, 1)]
+
+
+def test_compaction_keeps_results(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    w = weights(spark)
+    chunks = [[bat("a", 2000, 1, 100, 30)], [bat("a", 2001, 1, 80, 20), bat("b", 2000, 1, 50, 10)],
+              [bat("a", 2001, 2, 10, 5)]]
+    for rows in chunks[:2]:
+        write_file(spark, rows, ddl(BATTING), src)
+    jobs.career_rates_stream(spark, src, w, out).awaitTermination()
+    assert jobs.compact_outputs(spark, out, "career") is not None
+    write_file(spark, chunks[2], ddl(BATTING), src)
+    jobs.career_rates_stream(spark, src, w, out).awaitTermination()
+    every = spark.createDataFrame([r for c in chunks for r in c], ddl(BATTING))
+    assert rows_of(jobs.current_career_rates(spark, out).collect()) == rows_of(career.career_rates(every, w).collect())
+
+    usrc, uout = str(tmp_path / "usrc"), str(tmp_path / "uout")
+    base = spark.createDataFrame([bat("a", 2000, 1, 100, 30), bat("b", 2000, 1, 50, 10)], ddl(BATTING))
+    first = [upd("a", 1, 111, "U", 10)]
+    later = [upd("b", 1, 0, "D", 20), upd("a", 1, 5, "U", 1)]  # a delete, and a stale version
+    write_file(spark, first, ddl(BATTING_UPDATES), usrc)
+    jobs.batting_upsert_stream(spark, usrc, uout).awaitTermination()
+    jobs.compact_outputs(spark, uout, "upsert")
+    write_file(spark, later, ddl(BATTING_UPDATES), usrc)
+    jobs.batting_upsert_stream(spark, usrc, uout).awaitTermination()
+    got = jobs.current_batting(spark, base, uout).collect()
+    want = cleaning.merge_updates(base, spark.createDataFrame(first + later, ddl(BATTING_UPDATES))).collect()
+    assert rows_of(got) == rows_of(want)
