@@ -99,3 +99,15 @@ def test_players_after_the_cutoff_are_scored_but_not_trained_on(spark):
     got = scored_players(prof, hof, cutoff=2017).collect()
     assert len(got) == 21
     assert len({round(r.score, 12) for r in got}) == 1
+
+
+def test_scoring_plan_stays_on_the_jvm(spark):
+    d = data("sf0.01")
+    prof = load_profiles(spark, d)
+    scored = scored_players(prof, read_table(spark, d, "halloffame"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                   "SinglePartition"):
+        assert banned not in plan
+    # Ballots are reduced to one row per player before they meet the profiles.
+    assert "HashAggregate(keys=[player_id" in plan
