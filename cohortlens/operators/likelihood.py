@@ -21,6 +21,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Training rows are laid out in this many hash partitions of player_id, each
+# sorted by id: tree bootstraps draw per partition, so a fixed layout gives the
+# same model whatever the session's shuffle settings or the input file splits.
+TRAIN_PARTITIONS = 64
+
 # Numeric model inputs built from a profile row by ``features``.
 NUMERIC_FEATURES = ("woba_in", "log_ab", "log_games", "last_year_in")
 
@@ -82,7 +87,11 @@ def training_rows(prof: DataFrame, ballots: DataFrame, cutoff: int) -> DataFrame
 def fit(train: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline; the training rows are kept in memory (spilling to disk)
     for the repeated passes of tree growing and released afterwards."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = (
+        train.repartition(TRAIN_PARTITIONS, "player_id")
+        .sortWithinPartitions("player_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         return pipeline(**params).fit(train)
     finally:

@@ -111,3 +111,19 @@ def test_scoring_plan_stays_on_the_jvm(spark):
         assert banned not in plan
     # Ballots are reduced to one row per player before they meet the profiles.
     assert "HashAggregate(keys=[player_id" in plan
+
+
+def test_scores_do_not_depend_on_shuffle_settings(spark):
+    d = data("sf0.01")
+    prof = load_profiles(spark, d)
+    hof = read_table(spark, d, "halloffame")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            runs.append({r.player_id: r.score for r in scored_players(prof, hof).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0].keys() == runs[1].keys()
+    assert all(abs(runs[0][k] - runs[1][k]) <= 1e-12 for k in runs[0])
