@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, packing, personal_data, quality, simhash, spans, toxicity
+from cohortlens.llm import decontamination, packing, personal_data, quality, repeats, simhash, spans, toxicity
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -92,3 +92,9 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document without the passages that occur again, as counts and a hash of what is kept."""
+    kept = repeats.remove_repeats(table(spark, input_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
