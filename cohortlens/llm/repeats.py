@@ -124,8 +124,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
             row += len(part)
         return pa.array(out, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
 
-    # Equal rows share a key: they have the same words and lose the same ones.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    # Equal rows share a key: they have the same words and lose the same ones.  With the id inside the
+    # key, both joins below need the same columns of the texts, and Spark shuffles the texts once.
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), "doc_id")
+    texts = texts.select("text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"))
     found = texts.select("row", F.inline(runs("text")))
     anchors = found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.max("again").alias("again"), (F.min("content") != F.max("content")).alias("mixed")
@@ -141,7 +143,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     starts = unsure.join(twice, "hash", "left_semi").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     sure = ranges.select("row", F.inline("sure"))
     removed = starts.union(sure).groupBy("row").agg(F.collect_set(span).alias("ranges"))
-    out = texts.join(removed, "row", "left").select("doc_id", kept("text", "ranges").alias("kept"))
+    out = texts.join(removed, "row", "left").select("row.doc_id", kept("text", "ranges").alias("kept"))
     return out.select("doc_id", "kept.text", "kept.n_words", "kept.n_removed")
 
 
