@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, packing, personal_data, quality, repeats, simhash, spans, toxicity
+from cohortlens.llm import decontamination, language_model, packing, personal_data, quality, repeats, search, secrets, simhash, spans, toxicity
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -98,3 +98,25 @@ def remove_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the passages that occur again, as counts and a hash of what is kept."""
     kept = repeats.remove_repeats(table(spark, input_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    return _digest(secrets.find_secrets(table(spark, input_dir, "documents")), secrets.BASE_KINDS)
+
+
+def score_language_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's probability under a language model learned outside fold 2 of 7."""
+    documents = table(spark, input_dir, "documents").withColumn("held_out", fold("doc_id", 7) == 2)
+    model = language_model.fit(documents.where(~F.col("held_out")))
+    scored = language_model.score(documents, model, ["doc_id", "held_out"])
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def search_similar(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """For every twentieth document, taken as a query, the k documents that match it best."""
+    documents = table(spark, input_dir, "documents")
+    queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
+    return search.search(documents, queries, k)

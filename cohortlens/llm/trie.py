@@ -1,0 +1,173 @@
+"""A compact trie of word n-grams in memory-mapped arrays.
+
+Each level keeps, for every context, the words that follow it.  A successor is stored
+relative to its context: context number times vocabulary size, plus word number.  These
+numbers rise, so an Elias-Fano list holds them in few bits: the low bits as they are,
+the high bits as gaps in a bit row.  A second such list points to each context's first
+successor.  Probabilities and back-off weights are 16-bit steps of a logarithm.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+import numpy as np
+
+STEP = 1 / 4096  # of log10; 16 bits reach 10**-16
+
+
+class EliasFano:
+    """A rising list of numbers below `top`, searched for many numbers at once."""
+
+    PARTS = ("width", "low", "high", "zeros")
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.packed, self.high, self.zeros = arrays["low"], arrays["high"], arrays["zeros"]
+        self.width = np.uint64(arrays["width"][0])
+        self.size = int(np.bitwise_count(self.high).sum())
+        self.mask = np.uint64((1 << int(self.width)) - 1)
+
+    @staticmethod
+    def build(values: np.ndarray, top: int) -> dict[str, np.ndarray]:
+        width = max(1, (top // max(len(values), 1)).bit_length() - 1)
+        high = (values >> np.uint64(width)).astype(np.int64)
+        row = np.zeros(-(-(len(values) + (top >> width) + 2) // 64) * 64, np.uint8)
+        row[high + np.arange(len(values))] = 1
+        words = np.packbits(row, bitorder="little").view(np.uint64)
+        zeros = np.append(0, np.cumsum(64 - np.bitwise_count(words).astype(np.int64)))[:-1]
+        low = (values[:, None] >> np.arange(width).astype(np.uint64) & np.uint64(1)).astype(np.uint8).ravel()
+        low = np.packbits(np.append(low, np.zeros(-len(low) % 64 + 64, np.uint8)), bitorder="little").view(np.uint64)
+        return {"width": np.array([width]), "low": low, "high": words, "zeros": zeros.astype(np.uint32)}
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        """Low bits of the entries at some places."""
+        bit = at.astype(np.uint64) * self.width
+        word, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
+        spill = self.packed[word + 1] << np.uint64(1) << (np.uint64(63) - shift)
+        return ((self.packed[word] >> shift) | spill) & self.mask
+
+    def _zero(self, k: np.ndarray) -> np.ndarray:
+        """Place of the k-th gap in the high bits."""
+        at = np.searchsorted(self.zeros, k, "right") - 1
+        rest, word = (k - self.zeros[at]).astype(np.int64), ~self.high[at]
+        place = np.zeros(len(k), np.uint64)
+        for half in (32, 16, 8, 4, 2, 1):
+            under = np.bitwise_count((word >> place) & np.uint64((1 << half) - 1)).astype(np.int64)
+            right = rest >= under
+            rest -= np.where(right, under, 0)
+            place += np.where(right, np.uint64(half), np.uint64(0))
+        return at * 64 + place.astype(np.int64)
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """How many entries are smaller than each value: the place of its successor."""
+        high, low = (values >> self.width).astype(np.int64), values & self.mask
+        at = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
+        end = self._zero(high) - high
+        while len(live := np.flatnonzero(at < end)):
+            middle = (at[live] + end[live]) // 2
+            less = self._low(middle) < low[live]
+            at[live[less]] = middle[less] + 1
+            end[live[~less]] = middle[~less]
+        return at
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Place of each value, or -1."""
+        if not self.size:
+            return np.full(len(values), -1)
+        at = self.below(values)
+        place = np.minimum(at, self.size - 1)
+        same = (at < self.size) & (self._low(place) == (values & self.mask))
+        # The entry's high part is the number of gaps before it.
+        return np.where(same & (self._zero((values >> self.width).astype(np.int64)) - (values >> self.width).astype(np.int64) > at), at, -1)
+
+
+class Vocabulary:
+    """Numbers of words, by their hashes in rising order."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(hashes, np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.shift = np.uint64(64 - max(1, len(hashes).bit_length()))
+        self.first = np.searchsorted(hashes, np.arange(1 << int(64 - self.shift)).astype(np.uint64) << self.shift)
+
+    def find(self, h: np.ndarray) -> np.ndarray:
+        """Number of each word, or -1."""
+        at = self.first[h >> self.shift]
+        live = np.flatnonzero(self.hashes[at] < h)
+        while len(live):
+            at[live] += 1
+            live = live[self.hashes[at[live]] < h[live]]
+        return np.where((self.hashes[at] == h) & (at < len(self.hashes) - 1), at, -1)
+
+
+def save(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """One file: a line that lists the arrays, then the arrays."""
+    at, listed = 0, {}
+    for name, a in arrays.items():
+        listed[name] = (a.dtype.str, len(a), at)
+        at += -(-a.nbytes // 8) * 8
+    head = json.dumps(listed).encode()
+    head += b" " * (-(len(head) + 1) % 8) + b"\n"
+    with open(path, "wb") as f:
+        f.write(head)
+        for a in arrays.values():
+            f.write(a.tobytes() + bytes(-a.nbytes % 8))
+
+
+def load(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a saved file, mapped into memory."""
+    with open(path, "rb") as f:
+        head = f.readline()
+    return {
+        name: np.memmap(path, kind, "r", len(head) + at, (n,)) if n else np.zeros(0, kind) for name, (kind, n, at) in json.loads(head).items()
+    }
+
+
+def quantised(log_probability: np.ndarray) -> np.ndarray:
+    return np.round(np.clip(-log_probability / STEP, 0, 65535)).astype(np.uint16)
+
+
+class Trie:
+    """n-gram levels over a vocabulary; nodes of level 1 are the words themselves."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.words, self.counts = Vocabulary(arrays["hashes"]), arrays["counts"]
+        self.size = len(self.counts)
+        self.backoff, self.probability, self.lists, self.pointers = [arrays["backoff1"]], [], [], []
+        for n in range(2, 2 + sum(k.startswith("probability") for k in arrays)):
+            part = {k: arrays[f"{k}{n}"] for k in EliasFano.PARTS}
+            self.lists.append(EliasFano(part))
+            self.pointers.append(EliasFano({k: arrays[f"pointer_{k}{n}"] for k in EliasFano.PARTS}))
+            self.probability.append(arrays[f"probability{n}"])
+            self.backoff.append(arrays[f"backoff{n}"])
+
+    def children(self, level: int, node: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Nodes that follow `node` of `level` by `word`, or -1."""
+        out = np.full(len(node), -1)
+        known = np.flatnonzero((node >= 0) & (word >= 0))
+        # A context without successors is not among the pointers.
+        known = known[self.pointers[level - 1].find(node[known].astype(np.uint64)) >= 0]
+        keys = node[known].astype(np.uint64) * np.uint64(self.size) + word[known].astype(np.uint64)
+        out[known] = self.lists[level - 1].find(keys)
+        return out
+
+    def score(self, word: np.ndarray, first: np.ndarray, alone: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """log10 probability of each word after those before it.
+
+        word: word numbers, -1 outside the vocabulary; first: whether a text begins here.
+        alone: gives words their probability without context.
+        """
+        place = np.arange(len(word)) - np.maximum.accumulate(np.where(first, np.arange(len(word)), 0))
+        nodes, total, open_ = [word], np.zeros(len(word)), np.ones(len(word), bool)
+        for level in range(1, len(self.lists) + 1):
+            before = np.append(-1, nodes[-1][:-1])
+            nodes.append(self.children(level, np.where(place >= level, before, -1), word))
+        for level in range(len(self.lists), 0, -1):
+            found = open_ & (nodes[level] >= 0)
+            total[found] -= self.probability[level - 1][nodes[level][found]] * STEP
+            open_ &= ~found
+            context = np.where(place >= level, np.append(-1, nodes[level - 1][:-1]), -1)
+            back = open_ & (context >= 0)
+            total[back] -= self.backoff[level - 1][context[back]] * STEP
+        total[open_] += alone(np.flatnonzero(open_))
+        return total
