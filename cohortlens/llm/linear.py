@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.words import pieces
 
 SHARDS = 6
+# A text has several features a byte, so these pieces are smaller than elsewhere.
+PIECE_BYTES = 400_000
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -34,7 +36,7 @@ def feature_sets(features: Features, keep: np.ndarray | None = None) -> Callable
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         values, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in pieces(texts):
+        for part in pieces(texts, PIECE_BYTES):
             doc, feature = features(part)
             if keep is not None:
                 doc, feature = doc[keep[feature]], feature[keep[feature]]
@@ -109,7 +111,7 @@ def scorer(features: Features, weights: np.ndarray) -> Callable[[Column], Column
     @F.arrow_udf("double")
     def of(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for part in pieces(texts):
+        for part in pieces(texts, PIECE_BYTES):
             doc, feature = features(part)
             there = used[feature]
             doc, feature = distinct(doc[there], feature[there])

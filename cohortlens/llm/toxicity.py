@@ -50,7 +50,7 @@ def log_ratios(rows: DataFrame, smoothing: float = 1.0) -> np.ndarray:
         for batch in batches:
             toxic = batch.column("label").to_numpy()
             at = 0
-            for part in pieces(batch.column("text")):
+            for part in pieces(batch.column("text"), linear.PIECE_BYTES):
                 doc, bucket = linear.distinct(*ngrams(part))
                 for label in (0, 1):
                     held[label] += np.bincount(bucket[toxic[at + doc] == label], minlength=BUCKETS).astype(np.int32)
