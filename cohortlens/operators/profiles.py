@@ -132,7 +132,7 @@ def scored_contenders(
         counts.select("most_played_position", "woba", F.col("below").alias("beaten"), "n"),
         ["most_played_position", "woba"],
     )
-    k = F.ceil(F.lit(opts.quantile) * F.col("n")).cast("bigint")
+    k = ranking.nearest_rank(opts.quantile, F.col("n"))
     return scored.withColumn("k", k).where(F.col("n") > 0)
 
 

@@ -27,6 +27,8 @@ rates a fixed-width bucket (a function of the value alone) needs no sketch.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,6 +150,14 @@ def members_below(
     )
 
 
+def nearest_rank(q: float, n: F.Column) -> F.Column:
+    """ceil(q*n) for the decimal number that ``q`` is written as: 0.07 of 100 is rank 7.
+
+    The product of doubles can lie just above the whole number and give one rank more.
+    """
+    return F.ceil(F.lit(Decimal(repr(float(q)))) * n.cast("decimal(19,0)")).cast("bigint")
+
+
 def order_statistic(counts: DataFrame, group: str, value: str, q: float) -> DataFrame:
     """``group, n, k, <value>``: the member value at ascending rank ``k = ceil(q*n)``.
 
@@ -155,7 +165,7 @@ def order_statistic(counts: DataFrame, group: str, value: str, q: float) -> Data
     smallest value whose members-at-or-below count reaches k.  Groups without
     members give no row.
     """
-    k = F.ceil(F.lit(q) * F.col("n")).cast("bigint")
+    k = nearest_rank(q, F.col("n"))
     reached = counts.where((F.col("at") > 0) & (F.col("below") + F.col("at") >= k))
     return reached.groupBy(group).agg(
         F.first("n").alias("n"), F.first(k).alias("k"), F.min(value).alias(value)

@@ -102,20 +102,26 @@ def validate_batting(spark: SparkSession, input_dir: str, output_dir: str | None
 
     One pass writes both tables as the two partitions of ``<dir>/checked``:
     ``clean=false`` is the quarantine (rows with their broken rules) and
-    ``clean=true`` the clean table, replacing the previous run's output.
+    ``clean=true`` the clean table.
     """
     path = store.job_dir(spark, "validate_batting", output_dir) + "/checked"
     checked = cleaning.with_reasons(read_table(spark, input_dir, "batting"), BATTING_COUNTS)
-    checked.withColumn("clean", F.size("reasons") == 0).write.mode("overwrite").partitionBy("clean").parquet(path)
+    checked.withColumn("clean", F.size("reasons") == 0).write.partitionBy("clean").parquet(path)
     stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(path)
     return stored.where(~F.col("clean")).drop("clean")
 
 
-def merge_batting_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the later release into batting and store the merged table, replacing it.
+def merge_batting_updates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Upsert the later release into batting and store the merged table.
 
-    Rerunning with the same updates stores the same table.
+    ``stored`` names the table of an earlier merge to start from, so that each
+    release builds on the last; otherwise the input's batting table is taken.
+    Applying a release again changes nothing.
     """
     path = store.job_dir(spark, "merge_batting_updates", output_dir) + "/batting"
     batting, updates = read_inputs(spark, input_dir, "batting", "batting_updates")
-    return store.materialize_replace(cleaning.merge_updates(batting, updates), path)
+    if stored:
+        batting = spark.read.schema(batting.schema).parquet(stored)
+    return store.materialize(cleaning.merge_updates(batting, updates), path)

@@ -28,7 +28,7 @@ def raw_lines_rejects(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Lines that are neither kind of record, with the reason; stored as a quarantine table."""
     path = store.job_dir(spark, "raw_lines_rejects", output_dir) + "/quarantine"
     rej = lines.rejects(lines.classify(read_table(spark, input_dir, "raw_lines")))
-    return store.materialize_replace(rej, path)
+    return store.materialize(rej, path)
 
 
 def line_profiles(raw: DataFrame, halloffame: DataFrame, weights: DataFrame) -> DataFrame:

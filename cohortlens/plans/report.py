@@ -66,7 +66,7 @@ def profile_table(prof: DataFrame) -> DataFrame:
 def player_profile_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """One stored profile per player, replacing the previous table; returns the stored copy."""
     path = store.job_dir(spark, "player_profile_table", output_dir) + "/profile"
-    return store.materialize_replace(profile_table(load_profiles(spark, input_dir)), path)
+    return store.materialize(profile_table(load_profiles(spark, input_dir)), path)
 
 
 def hof_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -162,11 +162,10 @@ def overlooked_quantile_sweep(
     """
     prof = shared_profiles(spark, input_dir, "overlooked_quantile_sweep")
     scored = profiles.scored_contenders(prof)
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
-    per_q = scored.select("*", qs)
-    k = F.ceil(F.col("q") * F.col("n")).cast("bigint")
-    return per_q.where(F.col("beaten") >= k).select(
-        "q",
+    bars = [F.struct(F.lit(float(q)).alias("q"), ranking.nearest_rank(q, F.col("n")).alias("k")) for q in quantiles]
+    per_q = scored.select("*", F.explode(F.array(*bars)).alias("bar"))
+    return per_q.where(F.col("beaten") >= F.col("bar.k")).select(
+        "bar.q",
         "player_id",
         "most_played_position",
         "woba",
@@ -210,7 +209,7 @@ def report_after_updates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cohort_ranked(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cohort members with their 1-based rank by (woba, player_id) within the position."""
-    members = profiles.cohort(load_profiles(spark, input_dir)).select(
+    members = profiles.cohort(shared_profiles(spark, input_dir, "cohort_ranked")).select(
         "most_played_position", "player_id", "woba"
     )
     ranked = ranking.rank_members(members, "most_played_position", "woba", "player_id", width=ranking.RATE_WIDTH)
@@ -331,7 +330,16 @@ def approx_players_beaten(spark: SparkSession, input_dir: str, accuracy: int = 1
     sketch = profiles.cohort(prof).groupBy("most_played_position").agg(
         F.percentile_approx("woba", fractions, accuracy).alias("__q")
     )
-    cands = _eligible(prof).select("player_id", "most_played_position", "woba")
+    # Who is a candidate is exact and needs one threshold a position, not the ranking.
+    thresholds = ranking.order_statistic(
+        _member_counts(prof), "most_played_position", "woba", DEFAULT.quantile
+    ).select("most_played_position", F.col("woba").alias("threshold"))
+    cands = (
+        profiles.contenders(prof)
+        .join(F.broadcast(thresholds), "most_played_position")
+        .where(F.col("woba") > F.col("threshold"))
+        .select("player_id", "most_played_position", "woba")
+    )
     with_sketch = cands.join(F.broadcast(sketch), "most_played_position")
     counted = with_count_below(with_sketch, "woba", "__q", SKETCH_POINTS, "__below")
     return counted.select(

@@ -24,7 +24,7 @@ def _stored_profiles(spark: SparkSession, input_dir: str, opts: ReportOptions, b
         (profiles.position_part(a, opts), base + "/player_position"),
         (profiles.career_part(b, w, opts), base + "/career_woba"),
     ])
-    return store.materialize_replace(profiles.combine(car, pos, flags, opts), base + "/player_stats")
+    return store.materialize(profiles.combine(car, pos, flags, opts), base + "/player_stats")
 
 
 def overlooked_players_only(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,4 +83,4 @@ def profile_documents(spark: SparkSession, input_dir: str, output_dir: str | Non
         F.when(F.col("category").isNotNull(), F.lit("Y")).otherwise(F.lit("N")).alias("inducted"),
         F.coalesce(F.col("category"), F.lit("player")).alias("category"),
     )
-    return store.materialize_replace(stats, base + "/player_stats")
+    return store.materialize(stats, base + "/player_stats")

@@ -1,9 +1,8 @@
 """File scans and sinks: headed CSV, text lines, JSON documents.
 
-Readers bind columns by header name, never by position.  Sinks replace their
-target with Spark's ``overwrite`` save mode: the old output is removed and the
-new files appear only when the job commits, so a stopped run followed by a
-rerun leaves exactly one complete output.
+Readers bind columns by header name, never by position.  Sinks write to a new
+folder and fail if it holds output already, so no earlier result is ever lost;
+the new files appear only when the job commits.
 """
 
 from __future__ import annotations
@@ -13,8 +12,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import typed
 
-# RFC 4180 quoting: a quote inside a quoted field is doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# RFC 4180 quoting: a quote inside a quoted field is doubled.  Spaces belong to the value.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -56,12 +61,12 @@ def read_csv_typed(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV files, NULL as an empty field, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Headed CSV files, NULL as an empty field."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order=None) -> None:
-    """One headed CSV file under ``path``, rows in ``order``, replacing earlier output.
+    """One headed CSV file under ``path``, rows in ``order``.
 
     A single file is written by one task, so the rows are moved to one
     partition and sorted there (spilling if needed); a global ``orderBy``
@@ -70,7 +75,7 @@ def write_single_csv(df: DataFrame, path: str, order=None) -> None:
     out = df.repartition(1)
     if order is not None:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -82,8 +87,8 @@ def read_report_csv(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Text files, one ``line`` per row, no header, replacing earlier output."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Text files, one ``line`` per row, no header."""
+    lines.select("line").write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -105,5 +110,5 @@ def read_documents(
 
 
 def write_documents(df: DataFrame, path: str) -> None:
-    """JSON lines, NULL fields omitted, replacing earlier output."""
-    df.write.mode("overwrite").json(path)
+    """JSON lines, NULL fields omitted."""
+    df.write.json(path)

@@ -1,15 +1,15 @@
-"""Where jobs keep stored tables, and how they replace them.
+"""Where jobs keep stored tables.
 
 Stored tables live under the cluster's shared checkpoint folder (the session
-setting ``spark.checkpoint.dir``), or under a folder the caller passes.  A
-table is written with Spark's commit protocol, so readers never see a partial
-write; ``overwrite`` replaces the previous version, which makes every job that
-writes its result idempotent on rerun.
+setting ``spark.checkpoint.dir``), or under a folder the caller passes.  Every
+run writes to new folders.  A result therefore stays readable after later runs,
+a failed run harms no earlier table, and readers never see a partial write.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,19 +28,19 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """Folder of a job's stored tables: ``output_dir`` or ``<root>/<job>``."""
+    """Folder of one run's stored tables: ``output_dir``, or a new one in ``<root>/<job>``."""
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{storage_root(spark)}/{job}"
+    return f"{storage_root(spark)}/{job}/{uuid4().hex}"
 
 
-def materialize_replace(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` at ``path``, replacing an earlier version, and read it back.
+def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` at ``path``, which must hold no table yet, and read it back.
 
     The returned DataFrame reads the stored copy, so later steps start from the
     written table instead of recomputing the lineage.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
@@ -49,15 +49,14 @@ def shared(df: DataFrame, path: str) -> DataFrame:
 
     Branches that prune columns differently do not share exchanges, so an
     aggregate they all start from would be computed once per branch.  Storing
-    it as Parquet at ``path`` (replaced on every run, so it never piles up)
-    computes it once, cuts the lineage so a lost executor does not replay the
+    it as Parquet at ``path`` computes it once, cuts the lineage so a lost executor does not replay the
     scans behind it, and keeps column pruning for the readers.
     """
-    return materialize_replace(df, path)
+    return materialize(df, path)
 
 
 def materialize_all(pairs) -> list[DataFrame]:
-    """Store several independent DataFrames at once, each replacing its path.
+    """Store several independent DataFrames at once.
 
     Each write is its own Spark job; submitting them from separate threads
     lets the scheduler run them side by side instead of one after another.
@@ -65,5 +64,5 @@ def materialize_all(pairs) -> list[DataFrame]:
     """
     pairs = list(pairs)
     with ThreadPoolExecutor(max_workers=max(1, len(pairs))) as pool:
-        futures = [pool.submit(materialize_replace, df, path) for df, path in pairs]
+        futures = [pool.submit(materialize, df, path) for df, path in pairs]
         return [f.result() for f in futures]

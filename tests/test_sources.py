@@ -4,6 +4,7 @@ routing and formatting rules on made-up lines."""
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.functions.formatting import fixed, report_line
@@ -69,12 +70,13 @@ def test_bulk_load_is_idempotent_per_load(spark, tmp_path):
     assert (first, again, second) == (50, 50, 100)
 
 
-def test_single_csv_report_replaces_earlier(spark, tmp_path):
+def test_single_csv_report_is_sorted_and_never_replaced(spark, tmp_path):
     df = spark.createDataFrame([("b", "C", 0.3, 50.0), ("a", "OF", 0.4, 25.0)],
                                "player_id string, most_played_position string, woba double, percentage double")
     path = str(tmp_path / "r")
     files.write_single_csv(df, path, [F.col("player_id")])
-    files.write_single_csv(df, path, [F.col("player_id")])
+    with pytest.raises(AnalysisException):
+        files.write_single_csv(df.limit(0), path, [F.col("player_id")])
     parts = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(parts) == 1
     text = open(os.path.join(path, parts[0])).read().splitlines()

@@ -3,19 +3,47 @@ rows they should."""
 
 import re
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cohortlens.operators import lines
-from cohortlens.plans import batting, documents
+from cohortlens.operators import lines, ranking
+from cohortlens.plans import batting, documents, report
+from cohortlens.sources import files, store
 from cohortlens.sources.tables import read_table
 from support import data, rows_of
 
 
-def test_merge_rerun_changes_nothing(spark, tmp_path):
+def test_merge_builds_on_the_last_release(spark, tmp_path):
     d = data("odd")
-    first = rows_of(batting.merge_batting_updates(spark, d, str(tmp_path)).collect())
-    second = rows_of(batting.merge_batting_updates(spark, d, str(tmp_path)).collect())
-    assert first == second
+    first = batting.merge_batting_updates(spark, d, str(tmp_path / "1"))
+    again = batting.merge_batting_updates(spark, d, str(tmp_path / "2"), stored=str(tmp_path / "1" / "batting"))
+    assert rows_of(first.collect()) == rows_of(again.collect())
+
+
+def test_earlier_results_stay_readable(spark):
+    d = data("odd")
+    first = report.overlooked_by_quantile(spark, d, 0.25)
+    report.overlooked_by_quantile(spark, d, 0.5).collect()
+    assert {r.q for r in first.collect()} <= {0.25}
+
+
+def test_existing_output_is_never_replaced(spark, tmp_path):
+    store.materialize(spark.range(3), str(tmp_path / "t"))
+    with pytest.raises(AnalysisException):
+        store.materialize(spark.range(5), str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_csv_keeps_spaces(spark, tmp_path):
+    rows = [(" ab ", "C", 0.5, 1.0), ("a b", " ", 0.25, 2.0)]
+    files.write_single_csv(spark.createDataFrame(rows, "player_id string, most_played_position string, woba double, percentage double"), str(tmp_path / "r"))
+    assert rows_of(files.read_report_csv(spark, str(tmp_path / "r"), report.REPORT_COLUMNS).collect()) == rows_of(rows)
+
+
+@pytest.mark.parametrize("q, n, rank", [(0.07, 100, 7), (0.14, 100, 14), (0.28, 100, 28), (0.55, 100, 55), (0.25, 5, 2), (1.0, 3, 3)])
+def test_nearest_rank_of_any_percentile(spark, q, n, rank):
+    assert spark.range(n, n + 1).select(ranking.nearest_rank(q, F.col("id"))).first()[0] == rank
 
 
 def test_validation_split_is_complete(spark, tmp_path):
