@@ -89,6 +89,33 @@ def milli_to_double(num: Column) -> Column:
     return num.cast("double") / F.lit(float(MILLI))
 
 
+# Bits of a fixed-point part, and parts a value: down to 2**-130, below the last bit
+# of any non-zero ratio of thousandths to a count under 2**53.
+_PART_BITS, _PARTS = 26, 5
+
+
+def _mean_of_parts(sums, n):
+    total = 0
+    for part in sums:
+        total = (total << _PART_BITS) + part
+    return total / (n << (_PART_BITS * _PARTS))
+
+
+def exact_mean(rate: Column) -> Column:
+    """Aggregate: the exact mean of rates, rounded once to double, whatever the row order.
+
+    Each rate is cut into whole numbers of 26 bits, which sum exactly; only the
+    finished sums of a group are put together in Python.  Rates lie within 2**36.
+    """
+    sums, rest = [], rate
+    for _ in range(_PARTS):
+        scaled = rest * F.lit(float(1 << _PART_BITS))
+        part = scaled.cast("bigint")
+        sums.append(F.sum(part))
+        rest = scaled - part.cast("double")
+    return F.udf(_mean_of_parts, "double")(F.array(*sums), F.count(rate))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``(part / whole) * 100`` with the division first; 0.0 when whole is 0."""
     ratio = F.try_divide(part.cast("double"), whole.cast("double"))

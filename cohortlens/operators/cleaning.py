@@ -42,11 +42,11 @@ def current_updates(updates: DataFrame, columns) -> DataFrame:
     """The current version of each key: the update row with the greatest ``loaded_at``.
 
     ``max`` over a struct led by ``loaded_at`` is a partial aggregate with a
-    total order, so the pick is deterministic (ties go to the greatest row) and
-    exact redeliveries collapse.
+    total order, so the pick is deterministic (ties go to the greatest row,
+    compared in table order) and exact redeliveries collapse.
     """
     payload = [c for c in columns if c not in KEY]
-    latest = F.max(F.struct("loaded_at", "change", *payload)).alias("v")
+    latest = F.max(F.struct("loaded_at", *payload, "change")).alias("v")
     return updates.groupBy(*KEY).agg(latest).select(
         *KEY, "v.loaded_at", "v.change", *[F.col(f"v.{c}").alias(c) for c in payload]
     )

@@ -58,6 +58,24 @@ def batting_distinct(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.distinct_with_copies(read_table(spark, input_dir, "batting"))
 
 
+def era_adjusted_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Career rate over the league rate of the player's seasons, weighted by their denominators.
+
+    League rates are summed as whole billionths, so the result does not depend on
+    row order, and a single season gives exactly that season's league rate.
+    """
+    batting, weights = read_inputs(spark, input_dir, "batting", "woba_weights")
+    unit = 1_000_000_000
+    league = weights.select(F.col("season").alias("year_id"), F.round(F.col("woba") * unit).cast("bigint").alias("league"))
+    rows = career.weighted_rows(batting, weights).join(F.broadcast(league), "year_id")
+    sums = rows.groupBy("player_id").agg(
+        F.sum("num_m").alias("num_m"), F.sum("den").alias("den"), F.sum(F.col("league") * F.col("den")).alias("league")
+    )
+    league_woba = F.try_divide(F.col("league").cast("double"), (F.col("den") * unit).cast("double"))
+    rated = sums.select("player_id", rates.rate_from_milli(F.col("num_m"), F.col("den")).alias("woba"), league_woba.alias("league_woba"))
+    return rated.withColumn("relative_woba", F.try_divide("woba", "league_woba"))
+
+
 def unweighted_seasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Seasons in batting without weights: rows, distinct players and at-bats left out."""
     batting, weights = read_inputs(spark, input_dir, "batting", "woba_weights")

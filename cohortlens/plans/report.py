@@ -237,13 +237,16 @@ def inductee_standing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per position with members: size, min/25th/median/mean/max rate, candidates found."""
+    """Per position with members: size, min/25th/median/mean/max rate, candidates found.
+
+    The mean is exact and rounded once, so every column is the same in every run.
+    """
     prof = shared_profiles(spark, input_dir, "cohort_summary")
     counts = profiles.cohort_counts(prof)
     stats = profiles.cohort(prof).groupBy("most_played_position").agg(
         F.count("*").alias("n"),
         F.min("woba").alias("min_woba"),
-        F.avg("woba").alias("mean_woba"),
+        rates.exact_mean(F.col("woba")).alias("mean_woba"),
         F.max("woba").alias("max_woba"),
     )
     quart = ranking.order_statistic(counts, "most_played_position", "woba", 0.25).select(

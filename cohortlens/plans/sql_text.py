@@ -20,17 +20,17 @@ def reference_sql(name: str) -> str:
     """SQL text of ``sql/<name>.sql`` with shared preludes filled in.
 
     A placeholder ``{x}`` stands for the common table expressions of
-    ``sql/_x.sql``.
+    ``sql/_x.sql``, or for the whole query of ``sql/x.sql``.
     """
     return with_preludes((SQL_DIR / f"{name}.sql").read_text())
 
 
 def with_preludes(text: str) -> str:
-    """Fill every ``{x}`` placeholder of ``text`` with the expressions of ``sql/_x.sql``."""
-    for prelude in SQL_DIR.glob("_*.sql"):
-        mark = "{" + prelude.stem[1:] + "}"
+    """Fill every ``{x}`` placeholder of ``text`` with ``sql/_x.sql`` or ``sql/x.sql``."""
+    for part in SQL_DIR.glob("*.sql"):
+        mark = "{" + part.stem.removeprefix("_") + "}"
         if mark in text:
-            text = text.replace(mark, _prelude(prelude.stem))
+            text = text.replace(mark, with_preludes(_prelude(part.stem)))
     return text
 
 

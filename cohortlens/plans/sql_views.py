@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import profiles
+from cohortlens.operators import career, profiles
 from cohortlens.options import DEFAULT
+from cohortlens.plans.report import player_profile_table
 from cohortlens.sources.tables import read_inputs
 
 FUNCTIONS = (
     """CREATE OR REPLACE TEMPORARY FUNCTION woba_rate(num_m BIGINT, den BIGINT) RETURNS DOUBLE
-       RETURN CASE WHEN den = 0 THEN 0.0 ELSE CAST(num_m AS DOUBLE) / CAST(den * 1000 AS DOUBLE) END""",
+       RETURN CASE WHEN COALESCE(den, 0) = 0 THEN 0.0
+         ELSE CAST(COALESCE(num_m, 0) AS DOUBLE) / CAST(den * 1000 AS DOUBLE) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION share_pct(part BIGINT, whole BIGINT) RETURNS DOUBLE
        RETURN CASE WHEN whole = 0 THEN 0.0 ELSE (CAST(part AS DOUBLE) / CAST(whole AS DOUBLE)) * 100.0 END""",
 )
@@ -105,3 +107,47 @@ def position_report_sql(
     prof = position_profiles_sql(spark, input_dir, position, cutoff)
     rep = profiles.report(prof, opts)
     return rep.select("player_id", "most_played_position", "woba", F.expr("share_pct(beaten, n)").alias("percentage"))
+
+
+INPUT_TABLES = ("batting", "appearances", "halloffame", "woba_weights")
+
+# How often each position is inducted among established players, and how well they hit.
+INDUCTIONS_BY_POSITION = """
+WITH careers AS (
+  SELECT player_id, SUM(num_m) AS num_m, SUM(den) AS den FROM rate_terms GROUP BY player_id
+),
+positions AS (
+  SELECT most_played_position, COUNT(*) AS players, COUNT_IF(inducted = 'Y') AS inducted,
+    SUM(num_m) AS num_m, SUM(den) AS den
+  FROM player_profile_table JOIN careers USING (player_id)
+  WHERE last_year < :cutoff AND total_ab > :floor
+  GROUP BY most_played_position
+)
+SELECT most_played_position, players, inducted, share_pct(inducted, players) AS percentage, woba_rate(num_m, den) AS woba
+FROM positions
+"""
+
+
+def ask(spark: SparkSession, input_dir: str, question: str, **values) -> DataFrame:
+    """The answer to an SQL question over the tables in ``input_dir``.
+
+    The text can read ``batting``, ``appearances``, ``halloffame``, ``woba_weights``,
+    the profiles as ``player_profile_table``, and ``rate_terms``: batting rows of
+    weighted seasons with their numerator in thousandths (``num_m``) and
+    denominator (``den``).  It can call ``woba_rate(num_m, den)`` and
+    ``share_pct(part, whole)``, also on sums.  ``values`` are bound to the
+    parameters ``:name``; they are never part of the text.  The names are
+    temporary views of the session and follow the last question's folder.
+    """
+    register_functions(spark)
+    tables = dict(zip(INPUT_TABLES, read_inputs(spark, input_dir, *INPUT_TABLES), strict=True))
+    tables["rate_terms"] = career.weighted_rows(tables["batting"], tables["woba_weights"])
+    tables["player_profile_table"] = player_profile_table(spark, input_dir)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(question, args=values)
+
+
+def inductions_by_position(spark: SparkSession, input_dir: str, cutoff: int = 2017, floor: int = 4000) -> DataFrame:
+    """Per position: established players, how many were inducted, and their pooled rate."""
+    return ask(spark, input_dir, INDUCTIONS_BY_POSITION, cutoff=cutoff, floor=floor)

@@ -3,7 +3,7 @@ smallest one and the one with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from cohortlens.plans import ballots, batting, documents, fielding, lines, report, variants
+from cohortlens.plans import ballots, batting, comparisons, documents, fielding, lines, report, sql_views, variants
 from cohortlens.plans.sql_text import reference_sql
 from support import duck_for, rows_of
 
@@ -55,6 +55,13 @@ JOBS = {
     "raw_lines_rejects": lines.raw_lines_rejects,
     "raw_line_profiles": lines.raw_line_profiles,
     "overlooked_hits_only": lines.overlooked_hits_only,
+    "era_adjusted_rates": batting.era_adjusted_rates,
+    "strict_document_load": documents.strict_document_load,
+    "delivery_reconciliation": comparisons.delivery_reconciliation,
+    "release_impact": comparisons.release_impact,
+    "report_agreement": comparisons.report_agreement,
+    "report_backtest": comparisons.report_backtest,
+    "analyst_sql": sql_views.inductions_by_position,
 }
 
 
