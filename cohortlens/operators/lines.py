@@ -25,8 +25,8 @@ APPEARANCE_WIDTH = 22
 # then numeric fields that are empty or an optionally signed run of digits,
 # then (for appearances) six fields that are not read.
 _NUM = r"(,([+-]?[0-9]+)?)"
-BATTING_LINE = rf"^[^,]*{_NUM}{{{BATTING_WIDTH - 1}}}$"
-APPEARANCE_LINE = rf"^[^,]*{_NUM}{{{len(APPEARANCE_FIELDS) - 1}}}(,[^,]*){{{APPEARANCE_WIDTH - len(APPEARANCE_FIELDS)}}}$"
+BATTING_LINE = rf"^[^,]*{_NUM}{{{BATTING_WIDTH - 1}}}\z"
+APPEARANCE_LINE = rf"^[^,]*{_NUM}{{{len(APPEARANCE_FIELDS) - 1}}}(,[^,]*){{{APPEARANCE_WIDTH - len(APPEARANCE_FIELDS)}}}\z"
 LINE_PADDING_CHARS = " \t\r\n"
 
 
@@ -73,6 +73,20 @@ def appearance_records(classified: DataFrame) -> DataFrame:
     return _records(classified, "appearance", APPEARANCE_FIELDS)
 
 
+def all_records(classified: DataFrame) -> DataFrame:
+    """Accepted lines of both kinds in one pass: ``player_id, year_id, is_batting`` and
+    the fields of either kind, NULL on records of the other."""
+    f = F.split(F.col("__line"), ",", len(APPEARANCE_FIELDS) + 1)
+    is_batting = F.col("kind") == "batting"
+    own = [(is_batting, i, c) for i, c in enumerate(BATTING_FIELDS)] + [(~is_batting, i, c) for i, c in enumerate(APPEARANCE_FIELDS)]
+    return classified.where(F.col("kind").isin("batting", "appearance")).select(
+        F.get(f, 0).alias("player_id"),
+        int_or_null(F.get(f, 1)).alias("year_id"),
+        is_batting.alias("is_batting"),
+        *[F.when(kind, int_or_null(F.get(f, i))).alias(name) for kind, i, name in own if i > 1],
+    )
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """``file_name, line_no, reason`` of every line that is neither kind of record."""
     return classified.where(~F.col("kind").isin("batting", "appearance")).select(

@@ -34,46 +34,33 @@ def raw_lines_rejects(spark: SparkSession, input_dir: str, output_dir: str | Non
 def line_profiles(raw: DataFrame, halloffame: DataFrame, weights: DataFrame) -> DataFrame:
     """Profiles from text-line records, folded per player.
 
-    Batting records are first merged per season (stints summed, hits-only
-    terms; a season joins the rate only when weighted and its at-bats are
-    positive).  Season rows and appearance records are then tagged, unioned
-    and folded per player in one aggregate, so the two record kinds meet in a
-    single shuffle instead of two aggregates and a join.  At-bats and last
-    season cover every batting record; outfield is LF+CF+RF; OF wins ties
-    over DH; players need records of both kinds.
+    The lines are read once.  Records of both kinds are summed per player and
+    season, then folded per player.  A season joins the rate (hits-only terms)
+    only when weighted and its at-bats are positive; at-bats and last season
+    cover every batting record.  Outfield is LF+CF+RF; OF wins ties over DH;
+    players need records of both kinds.
     """
-    classified = lines.classify(raw)
-    bat = lines.batting_records(classified)
-    app = lines.appearance_records(classified)
-    rows = career.weighted_rows(bat, weights, null_counts="zero", hits_only=True, keep_unweighted=True)
+    records = lines.all_records(lines.classify(raw))
+    rows = career.weighted_rows(records, weights, null_counts="zero", hits_only=True, keep_unweighted=True)
     zero = F.lit(0).cast("bigint")
-    seasons = rows.groupBy("player_id", "year_id").agg(
+    games = {c: F.coalesce(F.col(c).cast("bigint"), zero) for c in ("g_c", "g_p", "g_1b", "g_2b", "g_3b", "g_ss", "g_dh")}
+    games["g_of"] = positions.outfield_games("parts", zero_nulls=True)
+    seasons = rows.groupBy("player_id", "year_id", "is_batting").agg(
         F.sum("num_m").alias("num_m"),
         F.sum("den").alias("den"),
         F.coalesce(F.sum(F.col("ab").cast("bigint")), zero).alias("ab"),
         F.bool_or("weighted").alias("weighted"),
+        *[F.sum(v).alias(k) for k, v in games.items()],
     )
-    counted = F.col("weighted") & (F.col("den") > 0)
-    season_side = seasons.select(
-        "player_id",
-        "year_id",
-        F.when(counted, F.col("num_m")).otherwise(zero).alias("num_m"),
-        F.when(counted, F.col("den")).otherwise(zero).alias("den"),
-        "ab",
-        F.lit(True).alias("is_batting"),
-    )
-    games = {c: F.coalesce(F.col(c).cast("bigint"), zero) for c in ("g_c", "g_p", "g_1b", "g_2b", "g_3b", "g_ss", "g_dh")}
-    games["g_of"] = positions.outfield_games("parts", zero_nulls=True)
-    appearance_side = app.select("player_id", *[v.alias(k) for k, v in games.items()], F.lit(False).alias("is_batting"))
-    tagged = season_side.unionByName(appearance_side, allowMissingColumns=True)
-    folded = tagged.groupBy("player_id").agg(
-        F.sum("num_m").alias("num_m"),
-        F.sum("den").alias("den"),
+    counted = F.col("is_batting") & F.col("weighted") & (F.col("den") > 0)
+    folded = seasons.groupBy("player_id").agg(
+        F.sum(F.when(counted, F.col("num_m"))).alias("num_m"),
+        F.sum(F.when(counted, F.col("den"))).alias("den"),
         F.sum("ab").alias("total_ab"),
-        F.max("year_id").alias("last_year"),
+        F.max(F.when(F.col("is_batting"), F.col("year_id"))).alias("last_year"),
         F.count_if(F.col("is_batting")).alias("__bat"),
         F.count_if(~F.col("is_batting")).alias("__app"),
-        *[F.coalesce(F.sum(c), zero).alias(c) for c in games],
+        *[F.sum(c).alias(c) for c in games],
     ).where((F.col("__bat") > 0) & (F.col("__app") > 0))
     top = positions.leader(TIE_ORDER_OF_FIRST)
     flags = ballots.induction_flags(halloffame)

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans import batting, report
+from cohortlens.plans import batting, lines, report
 from cohortlens.operators import profiles
 from support import data
 
@@ -74,3 +74,8 @@ def test_report_windows_are_bucketed(spark):
         # only the per-bucket totals (at most 8193 rows a position) are
         # windowed by position alone, to turn totals into offsets.
         assert "__bucket" in keys or "__in_bucket" in line
+
+
+def test_line_profiles_read_the_lines_once(spark):
+    plan = lines.raw_line_profiles(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "line#" in line for line in plan.splitlines()) == 1
