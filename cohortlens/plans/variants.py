@@ -20,7 +20,7 @@ from cohortlens.sources.tables import read_inputs
 def _stored_profiles(spark: SparkSession, input_dir: str, opts: ReportOptions, base: str) -> DataFrame:
     b, a, h, w = read_inputs(spark, input_dir, "batting", "appearances", "halloffame", "woba_weights")
     flags, pos, car = store.materialize_all([
-        (profiles.flags_part(h, opts), base + "/inducted_players"),
+        (profiles.flags_part(h, opts).where("inducted"), base + "/inducted_players"),
         (profiles.position_part(a, opts), base + "/player_position"),
         (profiles.career_part(b, w, opts), base + "/career_woba"),
     ])

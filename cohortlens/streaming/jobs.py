@@ -117,15 +117,25 @@ def batting_upsert_stream(
     return _start(writer, trigger)
 
 
+def _applied_versions(log: DataFrame) -> DataFrame:
+    """Each key's version in force: the greatest ``loaded_at``, and of equal ones the first applied."""
+    keys = list(cleaning.KEY)
+    rest = [c for c in log.columns if c not in (*keys, "loaded_at", "batch_id")]
+    version = F.max(F.struct("loaded_at", (-F.col("batch_id")).alias("earlier"), *rest)).alias("v")
+    return log.groupBy(*keys).agg(version).select(*keys, *[F.col(f"v.{c}").alias(c) for c in ("loaded_at", *rest)])
+
+
 def current_batting(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The batting table now: ``base`` with every key's latest logged version applied."""
+    """The batting table now: ``base`` with every key's latest logged version applied.
+
+    A row that arrives in a later batch with an equal ``loaded_at`` changes nothing.
+    """
     from pyspark.sql.types import StructType
 
     cols = [c for c, _ in BATTING]
     schema = StructType.fromDDL(_VERSIONS_DDL)
     log = delta_log.read_current(spark, f"{out_dir}/versions", schema)
-    # The newest version of a key is the greatest (loaded_at, row) over all batches.
-    return cleaning.merge_updates(base.select(*cols), log.drop("batch_id"))
+    return cleaning.merge_updates(base.select(*cols), _applied_versions(log))
 
 
 def route_lines_stream(
@@ -186,10 +196,9 @@ def compact_outputs(spark: SparkSession, out_dir: str, kind: str) -> int | None:
         )
     if kind == "upsert":
         schema = StructType.fromDDL(_VERSIONS_DDL)
-        cols = [c for c, _ in BATTING]
         return delta_log.compact(
             spark, f"{out_dir}/versions", schema,
-            lambda rows: cleaning.current_updates(rows, cols).withColumn("batch_id", F.lit(0).cast("long")),
+            lambda rows: _applied_versions(rows).select(*schema.names).withColumn("batch_id", F.lit(0).cast("long")),
         )
     if kind == "routing":
         schema = StructType.fromDDL(_COUNTS_DDL)

@@ -68,6 +68,18 @@ def test_upsert_stream_ignores_late_and_redelivered_rows(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of(cleaning.merge_updates(base, updates).collect())
 
 
+def test_upsert_stream_keeps_the_applied_version_when_an_equally_old_one_arrives_later(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    base = spark.createDataFrame([bat("a", 2000, 1, 50, 10)], ddl(BATTING))
+    write_file(spark, [upd("a", 1, 100, "U", 10)], ddl(BATTING_UPDATES), src)
+    jobs.batting_upsert_stream(spark, src, out).awaitTermination()
+    write_file(spark, [upd("a", 1, 999, "U", 10)], ddl(BATTING_UPDATES), src)
+    jobs.batting_upsert_stream(spark, src, out).awaitTermination()
+    assert [r.ab for r in jobs.current_batting(spark, base, out).collect()] == [100]
+    jobs.compact_outputs(spark, out, "upsert")
+    assert [r.ab for r in jobs.current_batting(spark, base, out).collect()] == [100]
+
+
 def test_route_stream_counts_each_line_once(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     # Made-up lines of two files.
