@@ -78,7 +78,7 @@ def test_job_matches_reference_sql(spark, sample, name):
 
 
 def test_cohort_summary_matches_reference_sql(spark):
-    """The mean is a floating-point sum whose rounding depends on summation
+    """AVG in SQL is a floating-point sum whose rounding depends on summation
     order, so it is compared to 1e-12 relative; every other column exactly."""
     from support import data
 
