@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.trie import EliasFano, Trie, Vocabulary, load, quantised, save
 from cohortlens.llm.words import pieces, split
+from cohortlens.sources.store import job_dir, materialize
 
 WORD_SHARE = 1e-6
 NGRAM_SHARE = 1e-5
@@ -66,9 +67,7 @@ class Model:
 def fit(documents: DataFrame) -> Model:
     """Learn from documents(text); null and empty texts are an end mark each."""
     spark = documents.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    _counted(documents, lambda part: tokens(part)[0]).write.parquet(path := f"{folder}/word-counts-{uuid4().hex}")
-    counts = spark.read.parquet(path)
+    counts = materialize(_counted(documents, lambda part: tokens(part)[0]), f"{job_dir(spark, 'language_model')}/word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
     hashes, n = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()

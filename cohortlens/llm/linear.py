@@ -53,12 +53,10 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str, max_rows:
 
     The picked ids are few, so the join broadcasts them and moves no text.
     """
-    labels = labels.select(F.col("doc_id").alias("labelled"), F.col(label).cast("int").alias("label")).where(
-        F.col("labelled").isNotNull() & F.col("label").isin(0, 1)
-    )
+    labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     share = min(1.0, max_rows / max(labels.count(), 1))
-    picked = labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < share * 1_000_000)
-    return documents.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "label")
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def fit(

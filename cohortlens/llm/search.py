@@ -1,31 +1,34 @@
 """Exact top-k search by BM25 over an inverted index cut into shards.
 
 Word statistics are gathered over all documents first, so scores do not depend on the
-shard.  A task indexes its documents shard by shard.  Each word's postings carry the
-greatest weight in every block of documents; their sum bounds the score of all documents
-of a block.  A query scores the most promising blocks first and then only those whose
-bound reaches its k-th best score so far (block-max WAND).  Merging the shards' best
-rows gives the exact result.
+shard.  A task indexes its documents shard by shard.  Rare words are scored from their
+postings.  Common words would touch most documents, so they only bound the rest at first:
+each carries its greatest weight in every block of documents.  A document is scored in full
+if its rare words and its block's bound together reach the query's k-th best score so far
+(block-max WAND).  Merging the shards' best rows gives the exact result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.trie import Vocabulary
 from cohortlens.llm.words import Words, pieces, split
+from cohortlens.sources.store import job_dir, materialize
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 8_000_000
-BLOCK_DOCS = 32
-FIRST_BLOCKS = 4
-QUERY_WORDS = 2_000_000
+BLOCK_DOCS = 4
+COMMON_SHARE = 1 / 16
+# Scores held at once, and words of the queries that are sent to all tasks at once.
+MOST_SCORES = 500_000
+QUERY_WORDS = 4_000_000
 
 
 def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ class Queries:
 
 
 class Shard:
-    """Postings of the queries' words in some texts, with the greatest weight of each block."""
+    """Postings of the queries' rare words in some texts, and a table of the common words' weights."""
 
     def __init__(self, texts: pa.Array, queries: Queries, mean_words: float):
         words = split(texts, lower=True)
@@ -63,35 +66,48 @@ class Shard:
         keep = number >= 0
         words.doc = words.doc[keep]
         word, self.doc, times = _groups(words, number[keep])
+        self.docs = len(texts)
         self.weight = times * (K1 + 1) / (times + K1 * (1 - B + B * length[self.doc]))
-        block = self.doc // BLOCK_DOCS
-        self.first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1]))[: len(word)])
-        self.size = np.diff(np.append(self.first, len(word)))
-        self.block = block[self.first]
-        self.most = np.maximum.reduceat(self.weight, self.first) if len(word) else self.weight
-        self.begin = np.searchsorted(word[self.first], np.arange(len(queries.hashes) + 1))
-        self.docs, self.blocks = len(texts), -(-len(texts) // BLOCK_DOCS)
-
-    def best(self, word: np.ndarray, weight: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Texts that score `least` or more, the k best and those tied with them, and their scores."""
-        count = self.begin[word + 1] - self.begin[word]
-        at, weight = _ranges(self.begin[word], count), np.repeat(weight, count)
-        bound = np.bincount(self.block[at], self.most[at] * weight, self.blocks) * (1 + 1e-9)
-        scores = np.zeros(self.docs)
-        open_ = np.ones(self.blocks, bool)
-        for chosen in (np.argsort(-bound)[:FIRST_BLOCKS], None):
-            if chosen is None:
-                chosen = np.flatnonzero(open_ & (bound >= least) & (bound > 0))
-            now = np.zeros(self.blocks, bool)
-            now[chosen[bound[chosen] >= least]] = True
-            open_ &= ~now
-            own = now[self.block[at]]
-            place = _ranges(self.first[at[own]], self.size[at[own]])
-            scores += np.bincount(self.doc[place], self.weight[place] * np.repeat(weight[own], self.size[at[own]]), self.docs)
+        self.size = np.bincount(word, minlength=len(queries.hashes))
+        self.begin = np.cumsum(self.size) - self.size
+        common = np.flatnonzero(self.size > self.docs * COMMON_SHARE)
+        self.column = np.full(len(self.size), -1)
+        self.column[common] = np.arange(len(common))
+        self.size[common] = 0
+        column = self.column[word]
+        self.common = np.zeros((self.docs, len(common)))
+        self.common[self.doc[column >= 0], column[column >= 0]] = self.weight[column >= 0]
+        self.most = np.maximum.reduceat(self.common, np.arange(0, self.docs, BLOCK_DOCS)).astype(np.float32)
+
+    def best(self, queries: Queries, first: int, last: int, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, text and score where queries first to last - 1 score `least` or more; all of each query's k best are among them."""
+        own = slice(queries.begin[first], queries.begin[last])
+        word, weight = queries.word[own], queries.weight[own]
+        query = np.repeat(np.arange(last - first), np.diff(queries.begin[first : last + 1]))
+        size = self.size[word]
+        place = _ranges(self.begin[word], size)
+        at = np.repeat(query * self.docs, size) + self.doc[place]
+        rare = np.bincount(at, self.weight[place] * np.repeat(weight, size), (last - first) * self.docs).reshape(-1, self.docs)
+        common, column = np.zeros((last - first, self.common.shape[1])), self.column[word]
+        common[query[column >= 0], column[column >= 0]] = weight[column >= 0]
+        if least.all():
+            bound = (common.astype(np.float32) @ self.most.T) * np.float32(1 + 1e-4)
+            reach = rare + np.repeat(bound, BLOCK_DOCS, axis=1)[:, : self.docs]
+            query, doc = np.nonzero(reach >= least[:, None] - 1e-6)
+            score = rare[query, doc]
+            step = MOST_SCORES // (common.shape[1] + 1) + 1
+            for a in range(0, len(query), step):
+                some = slice(a, a + step)
+                score[some] += np.einsum("ij,ij->i", common[query[some]], self.common[doc[some]])
+        else:  # some query has fewer than k texts yet, so nothing can be left out
+            scores = rare + common @ self.common.T
             if self.docs > k:
-                least = max(least, np.partition(scores, -k)[-k])
-        found = np.flatnonzero((scores >= least) & (scores > 0))
-        return found, scores[found]
+                least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+            query, doc = np.nonzero(scores >= least[:, None] - 1e-6)
+            score = scores[query, doc]
+        score = score.round(9)  # equal texts tie, whatever the order of summation
+        good = (score > 0) & (score >= least[query] - 1e-6)
+        return query[good], doc[good], score[good]
 
 
 def _statistics(documents: DataFrame) -> DataFrame:
@@ -134,10 +150,8 @@ def search(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Queries without an id are left out.  Queries are taken in blocks of about QUERY_WORDS
     words, each against all documents.
     """
-    spark = documents.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    _statistics(documents).write.parquet(path := f"{folder}/word-texts-{uuid4().hex}")
-    statistics = spark.read.parquet(path)
+    folder = job_dir(documents.sparkSession, "search")
+    statistics = materialize(_statistics(documents), f"{folder}/word_texts")
     total = documents.count()
     words = statistics.where("word = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rarity = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
@@ -146,8 +160,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .join(statistics, "word")
         .select("query_id", "word", (rarity * F.col("times")).alias("weight"))
     )
-    weighted.write.parquet(path := f"{folder}/query-words-{uuid4().hex}")
-    weighted = spark.read.parquet(path)
+    weighted = materialize(weighted, f"{folder}/query_words")
     blocks = weighted.count() // QUERY_WORDS + 1
     out = None
     for block in range(blocks):
@@ -165,20 +178,25 @@ def _against(documents: DataFrame, queries: Queries, mean_words: float, k: int)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        top = np.zeros((len(own.ids), k))  # each query's best scores in this task so far
+        top = np.zeros((len(own.ids), k))  # each query's best scores in this task so far, rising
         for batch in batches:
             at = 0
             for part in pieces(batch.column("text"), SHARD_BYTES):
-                shard, rows = Shard(part, own, mean_words), []
-                for q, (a, b) in enumerate(zip(own.begin[:-1], own.begin[1:], strict=True)):
-                    doc, score = shard.best(own.word[a:b], own.weight[a:b], k, top[q, 0])
-                    if len(doc):
-                        top[q] = np.sort(np.concatenate([top[q], score]))[-k:]
-                        rows.append((np.full(len(doc), own.ids[q]), doc, score))
-                if rows:
-                    query, doc, score = map(np.concatenate, zip(*rows, strict=True))
-                    ids = batch.column("doc_id").slice(at, len(part)).take(pa.array(doc))
-                    yield pa.RecordBatch.from_arrays([pa.array(query), ids, pa.array(score)], ["query_id", "doc_id", "score"])
+                shard, ids = Shard(part, own, mean_words), batch.column("doc_id").slice(at, len(part))
+                order = pc.rank(ids, null_placement="at_start", tiebreaker="first").to_numpy()
+                step = MOST_SCORES // len(part) + 1
+                for first in range(0, len(own.ids), step):
+                    last = min(first + step, len(own.ids))
+                    query, doc, score = shard.best(own, first, last, k, top[first:last, 0])
+                    by = np.lexsort((order[doc], -score, query))
+                    query, doc, score = query[by], doc[by], score[by]
+                    rank = np.arange(len(query)) - np.searchsorted(query, query)
+                    query, doc, score, rank = (x[rank < k] for x in (query, doc, score, rank))
+                    new = np.zeros((last - first, k))
+                    new[query, rank] = score
+                    top[first:last] = np.sort(np.concatenate([top[first:last], new], axis=1), axis=1)[:, k:]
+                    found = [pa.array(own.ids[first + query]), ids.take(pa.array(doc)), pa.array(score)]
+                    yield pa.RecordBatch.from_arrays(found, ["query_id", "doc_id", "score"])
                 at += len(part)
 
     return documents.select("doc_id", "text").mapInArrow(shards, "query_id long, doc_id long, score double")

@@ -7,17 +7,16 @@ stage at most.  All stages but the last keep the columns of `documents`.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, jobs, packing, personal_data, simhash
+from cohortlens.sources.store import job_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    return docs.where(jobs.toxicity_model(spark, input_dir)("text") < 0.5)
+    """Documents that the toxicity model does not call toxic; a model without labels gives 0.5 and rejects none."""
+    return docs.where(jobs.toxicity_model(spark, input_dir)("text") <= 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, input_dir: str) -> DataFrame:
     """All stages over the folder's documents; intermediate results go to a new folder in spark.checkpoint.dir."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid4().hex}"
+    folder = job_dir(spark, "corpus")
     docs = jobs.table(spark, input_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, input_dir).write.parquet(f"{folder}/{name}")

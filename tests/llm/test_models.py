@@ -67,14 +67,18 @@ def test_elias_fano_finds_what_it_holds():
         assert got.tolist() == [place.get(int(v), -1) for v in asked]
 
 
-def test_search_matches_full_scoring(spark):
+@pytest.mark.parametrize("shard_rows", [10_000, 30])
+def test_search_matches_full_scoring(spark, shard_rows):
     texts = [prose(k, 5 + k % 40) for k in range(200)] + ODD
     docs = documents(spark, texts)
     queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
     words = [Counter((t or "").encode().lower().split()) for t in texts]
     holds, n = Counter(w for c in words for w in c), len(texts)
     mean = sum(sum(c.values()) for c in words) / n
-    got = search.search(docs, queries, 5).collect()
+    # Later shards of a task leave out texts that cannot reach the best scores of earlier ones.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", shard_rows)
+    got = search.search(docs.coalesce(1), queries, 5).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for q in range(0, n, 20):
         scores = [
             sum(
