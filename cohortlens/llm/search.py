@@ -87,7 +87,8 @@ class Shard:
         size = self.size[word]
         place = _ranges(self.begin[word], size)
         at = np.repeat(query * self.docs, size) + self.doc[place]
-        rare = np.bincount(at, self.weight[place] * np.repeat(weight, size), (last - first) * self.docs).reshape(-1, self.docs)
+        rare = np.bincount(at, self.weight[place] * np.repeat(weight, size), (last - first) * self.docs).astype(float)
+        rare = rare.reshape(-1, self.docs)
         common, column = np.zeros((last - first, self.common.shape[1])), self.column[word]
         common[query[column >= 0], column[column >= 0]] = weight[column >= 0]
         if least.all():
