@@ -2,8 +2,8 @@
 
 The report ranks players by one number against one bar.  A learned score
 instead weighs career rate, playing time and position together the way past
-ballots did: it is fitted on every player who has appeared on a ballot for
-players (label: ever inducted) and then scores every profiled player, so
+ballots did: it is fitted on players who have appeared on a ballot for
+players (label: inducted as a player) and then scores every profiled player, so
 non-inducted players can be ordered by how much they look like inductees.
 
 Everything runs as Spark ML stages: the position index is a distributed
@@ -31,9 +31,11 @@ NUMERIC_FEATURES = ("woba_in", "log_ab", "log_games", "last_year_in")
 
 
 def ballot_players(halloffame: DataFrame, category: str | None = "Player") -> DataFrame:
-    """``player_id, ballots``: people with at least one ballot row (in ``category`` when set)."""
+    """``player_id, ballots, elected``: people with at least one ballot row (in ``category`` when set)."""
     rows = halloffame if category is None else halloffame.where(F.col("category") == F.lit(category))
-    return rows.groupBy("player_id").agg(F.count(F.lit(1)).alias("ballots"))
+    return rows.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("ballots"), F.max(F.col("inducted") == "Y").alias("elected")
+    )
 
 
 def features(prof: DataFrame) -> DataFrame:
@@ -76,11 +78,11 @@ def pipeline(num_trees: int = 60, max_depth: int = 6, seed: int = 7) -> Pipeline
 
 
 def training_rows(prof: DataFrame, ballots: DataFrame, cutoff: int) -> DataFrame:
-    """Ballot players retired before ``cutoff`` with ``label`` 1.0 when inducted."""
+    """Ballot players retired before ``cutoff`` with ``label`` 1.0 when these ballots elected them."""
     return (
-        features(prof.join(ballots.select("player_id"), "player_id"))
+        features(prof.join(ballots.select("player_id", "elected"), "player_id"))
         .where(F.col("last_year") < cutoff)
-        .withColumn("label", F.col("inducted").cast("double"))
+        .withColumn("label", F.coalesce("elected", F.lit(False)).cast("double"))
     )
 
 

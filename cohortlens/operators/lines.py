@@ -7,7 +7,7 @@ projection: no shuffle, and the three outputs are filters of one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.parsing import int_or_null
@@ -41,14 +41,21 @@ def classify(raw_lines: DataFrame) -> DataFrame:
     t = F.btrim(F.col("line"), F.lit(LINE_PADDING_CHARS))
     with_line = raw_lines.withColumn("__line", t)
     line = F.col("__line")
+
+    def fits(pattern: str, names) -> Column:
+        # Only a line with ten digits in a row can hold a number beyond the int range.
+        values = F.slice(F.split(line, ",", len(names) + 1), 2, len(names) - 1)
+        beyond = F.exists(values, lambda v: (v != "") & v.try_cast("int").isNull())
+        return line.rlike(pattern) & ~(line.rlike("[0-9]{10}") & beyond)
+
     commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
     kind = (
         F.when(line == "", F.lit("blank"))
         .when(line.startswith("playerID"), F.lit("header"))
         .when(commas == BATTING_WIDTH - 1,
-              F.when(line.rlike(BATTING_LINE), F.lit("batting")).otherwise(F.lit("bad_value")))
+              F.when(fits(BATTING_LINE, BATTING_FIELDS), F.lit("batting")).otherwise(F.lit("bad_value")))
         .when(commas == APPEARANCE_WIDTH - 1,
-              F.when(line.rlike(APPEARANCE_LINE), F.lit("appearance")).otherwise(F.lit("bad_value")))
+              F.when(fits(APPEARANCE_LINE, APPEARANCE_FIELDS), F.lit("appearance")).otherwise(F.lit("bad_value")))
         .otherwise(F.lit("field_count"))
     )
     return with_line.withColumn("kind", kind)

@@ -11,6 +11,8 @@ player before it is joined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from cohortlens.options import DEFAULT
 from cohortlens.plans.report import shared_profiles
 from cohortlens.sources.tables import read_table
 
+# Players are dealt into this many parts; each part is scored by a model fitted on the others.
+FOLDS = 2
+
 OUTPUT_COLUMNS = (
     "player_id",
     "most_played_position",
@@ -32,10 +37,16 @@ OUTPUT_COLUMNS = (
 
 
 def scored_players(prof: DataFrame, halloffame: DataFrame, cutoff: int = DEFAULT.cutoff) -> DataFrame:
-    """Fit on ballot players retired before ``cutoff``; score every profile."""
+    """Fit on ballot players retired before ``cutoff``; score every profile.
+
+    A model that has seen a player lose on the ballot marks that player down, so
+    nobody is scored by a model fitted on them.
+    """
     ballots = likelihood.ballot_players(halloffame)
-    model = likelihood.fit(likelihood.training_rows(prof, ballots, cutoff))
-    scored = likelihood.score(model, prof).join(
+    fold = F.pmod(F.xxhash64("player_id"), F.lit(FOLDS))
+    rows = likelihood.training_rows(prof, ballots, cutoff)
+    parts = [likelihood.score(likelihood.fit(rows.where(fold != k)), prof.where(fold == k)) for k in range(FOLDS)]
+    scored = reduce(DataFrame.unionByName, parts).join(
         ballots.select("player_id", F.lit(True).alias("on_ballot")), "player_id", "left"
     )
     return scored.select(

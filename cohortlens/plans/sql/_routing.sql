@@ -7,8 +7,8 @@ classified AS (
   SELECT file_name, line_no, fs,
     CASE WHEN tl = '' THEN 'blank'
       WHEN starts_with(tl, 'playerID') THEN 'header'
-      WHEN len(fs) = 7 THEN CASE WHEN list_bool_and(list_transform(fs[2:7], lambda x: x = '' OR regexp_full_match(x, '[+-]?[0-9]+'))) THEN 'batting' ELSE 'bad_value' END
-      WHEN len(fs) = 22 THEN CASE WHEN list_bool_and(list_transform(fs[2:16], lambda x: x = '' OR regexp_full_match(x, '[+-]?[0-9]+'))) THEN 'appearance' ELSE 'bad_value' END
+      WHEN len(fs) = 7 THEN CASE WHEN list_bool_and(list_transform(fs[2:7], lambda x: x = '' OR (regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))) THEN 'batting' ELSE 'bad_value' END
+      WHEN len(fs) = 22 THEN CASE WHEN list_bool_and(list_transform(fs[2:16], lambda x: x = '' OR (regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))) THEN 'appearance' ELSE 'bad_value' END
       ELSE 'field_count' END AS kind
   FROM split
 ),

@@ -50,14 +50,19 @@ def read_csv_typed(
 
     ``source_names`` maps canonical names to header names where they differ.
     Values are read as strings first, then cast by name, so any column order
-    binds the same way.  Empty fields are NULL.
+    binds the same way.  Empty fields are NULL.  A value that is not of its
+    column's type fails the read with an error that names both.
     """
     raw = _reader(spark, multiline).option("inferSchema", "false").csv(path)
     names = source_names or {}
     renamed = raw.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c, _ in columns])
-    return renamed.select(
-        *[(F.col(c) if t == "string" else F.col(c).try_cast(t)).alias(c) for c, t in columns]
-    )
+    return renamed.select(*[(F.col(c) if t == "string" else _strict(c, t)).alias(c) for c, t in columns])
+
+
+def _strict(name: str, type_: str):
+    value = F.col(name)
+    error = F.raise_error(F.concat(F.lit(f"{name} is not of type {type_}: "), value)).cast(type_)
+    return F.coalesce(value.try_cast(type_), F.when(value.isNotNull(), error))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

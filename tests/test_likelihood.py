@@ -85,6 +85,20 @@ def test_strong_careers_outscore_weak_ones_on_hand_built_rows(spark):
         assert 0.0 <= got[pid].score <= 1.0
 
 
+def test_nobody_is_scored_by_a_model_fitted_on_them(spark, monkeypatch):
+    # Made-up careers; the training rows and the scored rows of each model are recorded.
+    prof = spark.createDataFrame([(f"p{k}", "OF", 500, 1950, 0.3 + k / 1000, 2000, k % 3 == 0, False) for k in range(40)], PROFILE_DDL)
+    hof = spark.createDataFrame([(f"p{k}", 1990, "Player", "Y" if k % 3 == 0 else "N") for k in range(40)], BALLOT_DDL)
+    ids = lambda df: {r.player_id for r in df.select("player_id").collect()}
+    fitted, scored = [], []
+    fit, score = likelihood.fit, likelihood.score
+    monkeypatch.setattr(likelihood, "fit", lambda rows: fitted.append(ids(rows)) or fit(rows))
+    monkeypatch.setattr(likelihood, "score", lambda model, rows: scored.append(ids(rows)) or score(model, rows))
+    scored_players(prof, hof)
+    assert set.union(*scored) == ids(prof) and all(fitted)
+    assert not any(a & b for a, b in zip(fitted, scored, strict=True))
+
+
 def test_players_after_the_cutoff_are_scored_but_not_trained_on(spark):
     # Made-up rows: the only inductee retired after the cutoff, so training
     # sees one class and every score is the same.

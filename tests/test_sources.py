@@ -28,6 +28,22 @@ def test_ballot_csv_binds_by_name(spark, tmp_path):
     assert rows_of(back.collect()) == rows_of(rows)
 
 
+def test_malformed_number_fails_the_typed_read(spark, tmp_path):
+    # A made-up ballot year with a letter in it.
+    spark.createDataFrame([("a", "1999"), ("b", "19x9")], "id string, year string").write.csv(str(tmp_path / "csv"), header=True)
+    read = files.read_csv_typed(spark, str(tmp_path / "csv"), [("id", "string"), ("year", "int")])
+    with pytest.raises(Exception, match="year is not of type int: 19x9"):
+        read.collect()
+
+
+def test_numbers_beyond_the_int_range_are_set_aside(spark):
+    # Made-up lines: the greatest int, one more, an 11-digit count, and long digits in a field that is not read.
+    texts = ["p1,2000,2147483647,1,0,0,0", "p1,2000,2147483648,1,0,0,0", "p1,2000,5,12345678901,0,0,0",
+             "p12345678901,1999" + ",1" * 14 + ",12345678901" + "," * 5]
+    raw = spark.createDataFrame([("f", k, t) for k, t in enumerate(texts)], "file_name string, line_no long, line string")
+    assert [r.kind for r in lines.classify(raw).orderBy("line_no").collect()] == ["batting", "bad_value", "bad_value", "appearance"]
+
+
 def test_strings_keep_blanks(spark, tmp_path):
     df = spark.createDataFrame([(1, None), (None, "x")], "a int, b string")
     files.write_csv(df, str(tmp_path / "csv"))
