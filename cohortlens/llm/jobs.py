@@ -108,7 +108,7 @@ def find_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's probability under a language model learned outside fold 2 of 7."""
     documents = table(spark, input_dir, "documents").withColumn("held_out", fold("doc_id", 7) == 2)
-    model = language_model.fit(documents.where(~F.col("held_out")))
+    model = language_model.fit(documents, ~F.col("held_out"))
     scored = language_model.score(documents, model, ["doc_id", "held_out"])
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"

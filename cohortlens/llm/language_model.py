@@ -1,41 +1,36 @@
 """An n-gram language model of the corpus, and the probability of each text under it.
 
-Words are counted over all training texts.  The trie keeps every word and longer n-gram
-that makes up more than a fixed share of the training tokens, so its size is bounded at
-any corpus size: at most 1/share entries a level.  It goes to every executor as one
-file.  The words outside it are rare by definition; each text's rare words are joined to
-the full table of counts, which no frequent word can skew.
-
-Probabilities are interpolated with absolute discounting.  For a kept n-gram that is
-(count - DISCOUNT) / count of its context, plus what the context leaves over times the
-probability in the shorter context.  Without context a word has (count + 1) / (N + V + 1)
-for N training tokens and V distinct ones.
+Every word, pair and triple of the training texts counts, however rare, so the model
+grows with the corpus.  It is never in one place: texts are cut into chunks, and each
+chunk sends its distinct n-grams to key-range shards, which add up the counts of all
+chunks and send each its own back.  A shard holds a bounded number of n-grams, and an
+n-gram comes at most once from each chunk, so frequent ones skew nothing.
+
+Without context a word has probability (count + 1) / (N + V + 1) for N training tokens
+and V distinct ones.  After a context it has (count of both + PRIOR * probability in the
+shorter context) / (count of the context + PRIOR), which adds up to 1 over all words.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Iterator
-from uuid import uuid4
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortlens.llm.trie import EliasFano, Trie, Vocabulary, load, quantised, save
-from cohortlens.llm.words import pieces, split
-from cohortlens.sources.store import job_dir, materialize
+from cohortlens.llm.words import pieces, split, windows
 
-WORD_SHARE = 1e-6
-NGRAM_SHARE = 1e-5
 ORDER = 3
-DISCOUNT = 0.75
+PRIOR = 5.0
+CHUNK_BYTES = 4_000_000
+SHARD_BYTES = 8_000_000
+_KEY_BYTES = 6
 _END = np.uint64(0x5DEECE66D1CE4E5B)
-_LINES = "array<struct<word:long,times:long,tokens:long,known:long,base:double,score:double>>"
-_tries: dict[str, Trie] = {}
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,138 +53,153 @@ def _counted(documents: DataFrame, keys) -> DataFrame:
 
 
 class Model:
-    """Word counts of the corpus, their sums, and the name of the trie's file."""
-
-    def __init__(self, counts: DataFrame, total: int, distinct: int, file: str):
-        self.counts, self.total, self.distinct, self.file = counts, total, distinct, file
-
-
-def fit(documents: DataFrame) -> Model:
-    """Learn from documents(text); null and empty texts are an end mark each."""
-    spark = documents.sparkSession
-    counts = materialize(_counted(documents, lambda part: tokens(part)[0]), f"{job_dir(spark, 'language_model')}/word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
-    hashes, n = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, n = hashes[order], n[order]
-    arrays = {"hashes": hashes, "counts": n}
-    size, least = len(n), NGRAM_SHARE * total
-    alone = (n + 1) / (total + distinct + 1)
-    # Nodes of the level above: number of n-grams, their counts, and how likely their last word is in the shorter context.
-    node_counts, last_word = n, np.arange(size)
-    levels: list[np.ndarray] = []
-    for level in range(2, ORDER + 1):
-        keys = _extensions(hashes, levels, node_counts >= least, n >= least)
-        found = _counted(documents, keys).where(F.col("n") >= least).toArrow()
-        key, count = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
-        order = np.argsort(key)
-        key, count = key[order], count[order]
-        parent, word = (key // np.uint64(max(size, 1))).astype(np.int64), (key % np.uint64(max(size, 1))).astype(np.int64)
-        own = (count - DISCOUNT) / node_counts[parent]
-        left = np.clip(1 - np.bincount(parent, own, len(node_counts)), 1e-9, 1)
-        if level == 2:
-            shorter = alone[word]
-        else:  # the last two words as a pair, or what its context leaves over
-            pair = last_word[parent].astype(np.uint64) * np.uint64(size) + word.astype(np.uint64)
-            at = np.minimum(np.searchsorted(levels[0], pair), len(levels[0]) - 1)
-            shorter = np.where(levels[0][at] == pair, pair_probability[at], pair_left[last_word[parent]] * alone[word]) if len(key) else own
-        probability = own + left[parent] * shorter
-        if level == 2:
-            pair_probability, pair_left = probability, left
-        arrays[f"backoff{level - 1}"] = quantised(np.log10(left))
-        arrays[f"probability{level}"] = quantised(np.log10(probability))
-        arrays |= {f"{k}{level}": a for k, a in EliasFano.build(key, len(node_counts) * size + 1).items()}
-        heads = np.unique(parent).astype(np.uint64)
-        arrays |= {f"pointer_{k}{level}": a for k, a in EliasFano.build(heads, len(node_counts) + 1).items()}
-        levels.append(key)
-        node_counts, last_word = count, word
-    arrays[f"backoff{ORDER}"] = np.zeros(len(node_counts), np.uint16)
-    # Spark copies the file from here to every executor that needs it.
-    file = f"ngrams-{uuid4().hex}"
-    save(local := os.path.join(tempfile.mkdtemp(), file), arrays)
-    spark.sparkContext.addFile(local)
-    return Model(counts, total, distinct, file)
-
-
-def _extensions(hashes: np.ndarray, levels: list[np.ndarray], contexts: np.ndarray, words: np.ndarray):
-    """Keys of the n-grams one word longer than `levels`, whose parts are all frequent enough to be kept."""
-    size, vocabulary = np.uint64(max(len(hashes), 1)), Vocabulary(hashes)
-
-    def keys(part: pa.Array) -> np.ndarray:
-        h, doc = tokens(part)
-        word = vocabulary.find(h)
-        node = word
-        for depth, level in enumerate([*levels, None]):
-            good = np.flatnonzero((node[:-1] >= 0) & (word[depth + 1 :] >= 0) & (doc[: len(node) - 1] == doc[depth + 1 :]))
-            if level is None:
-                good = good[contexts[node[good]] & words[word[good + depth + 1]]]
-            key = node[good].astype(np.uint64) * size + word[good + depth + 1].astype(np.uint64)
-            if level is None:
-                return key
-            at = np.searchsorted(level, key)
-            real = np.append(level, np.uint64(0))[at] == key
-            real &= at < len(level)
-            node = np.full(len(node) - 1, -1)
-            node[good[real]] = at[real]
-        raise AssertionError
-
-    return keys
+    """The texts learned from, their number of tokens and of distinct ones."""
+
+    def __init__(self, documents: DataFrame, chosen: Column, total: int, distinct: int):
+        self.documents, self.chosen, self.total, self.distinct = documents, chosen, total, distinct
+
+
+def fit(documents: DataFrame, chosen: Column | None = None) -> Model:
+    """Learn from documents(text), or from the rows `chosen` holds for; null and empty texts are an end mark each."""
+    chosen = F.lit(True) if chosen is None else F.coalesce(chosen, F.lit(False))
+    counts = _counted(documents.where(chosen), lambda part: tokens(part)[0])
+    return Model(documents, chosen, *counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
+
+
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Keys of all n-grams, shortest first; the text of each token; and the last token of each n-gram, by length."""
+    h, doc = tokens(texts)
+    found = [windows(h, doc, n) for n in range(1, ORDER + 1)]
+    return np.concatenate([key for key, _ in found]), doc, [at + n for n, (_, at) in enumerate(found)]
+
+
+def _small(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _counts(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(raw: bytes) -> tuple[pa.RecordBatch, pa.Array]:
+    """A chunk's rows, and their texts."""
+    batch = pa.ipc.open_stream(raw).read_next_batch()
+    return batch, batch.column("text").fill_null("")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for part in pieces(batch.column("text"), CHUNK_BYTES):
+            rows = batch.slice(at, len(part))
+            at += len(part)
+            data = [pa.array([x]) for x in (rows.column("row")[0].as_py(), part.nbytes, _packed(rows))]
+            yield pa.RecordBatch.from_arrays(data, ["chunk", "size", "data"])
+
+
+def _counts_for_chunks(chunks: DataFrame, bits: int) -> DataFrame:
+    """(chunk, shard, counts): how often the chunk's distinct n-grams of a shard, in order, occur in the training texts.
+
+    An n-gram's shard is the first `bits` bits of its key.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, raw in zip(batch.column("chunk").to_pylist(), batch.column("data"), strict=True):
+                rows, texts = _unpacked(raw.as_py())
+                keys, doc, last = _ngrams(texts)
+                learned = rows.column("learned").to_numpy(zero_copy_only=False)[doc]
+                keys, back = np.unique(keys, return_inverse=True)
+                times = np.bincount(back, np.concatenate([learned[at] for at in last]), len(keys)).astype(np.int64)
+                shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
+                first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+                # Within a shard, the bits after the shard's own tell n-grams apart.
+                short = (keys << np.uint64(bits) >> np.uint64(64 - 8 * _KEY_BYTES)).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+                ends = [*first[1:].tolist(), len(keys)]
+                spans = list(zip(first.tolist(), ends, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(shard[first]),
+                        pa.array([chunk] * len(first)),
+                        pa.array([short[a:b].tobytes() for a, b in spans]),
+                        pa.array([_small(times[a:b]) for a, b in spans]),
+                    ],
+                    ["shard", "chunk", "keys", "times"],
+                )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for shard, own in groupby(rows, itemgetter(0)):
+            _, chunks, parts, times = zip(*own, strict=True)
+            ends = np.cumsum([0, *(len(p) // _KEY_BYTES for p in parts)])
+            keys = np.zeros((ends[-1], 8), np.uint8)
+            keys[:, :_KEY_BYTES] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, _KEY_BYTES)
+            count = np.concatenate([_counts(t, n) for t, n in zip(times, np.diff(ends).tolist(), strict=True)])
+            _, back = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+            total = np.bincount(back, count).astype(np.int64)[back]
+            counts = [_small(total[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array([shard] * len(chunks)), pa.array(counts)], ["chunk", "shard", "counts"])
+
+    sent = chunks.select("chunk", "data").mapInArrow(send, "shard long, chunk long, keys binary, times binary")
+    return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(add, "chunk long, shard long, counts binary")
 
 
 def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """The columns `keep` of documents(text), then n_tokens, n_known, base_score and score, one row for each row.
 
     n_known counts tokens met in training.  base_score uses word counts alone, score the
-    n-grams too; both are log10 probabilities of the whole text and its end mark.
+    n-grams too; both are log10 probabilities of the whole text and its end mark.  It is
+    cheapest for the table that the model was fitted on, whose texts are then read once.
     """
-    file, floor = model.file, float(np.log10(model.total + model.distinct + 1))
-
-    @F.arrow_udf(_LINES)
-    def lines(texts: pa.Array) -> pa.Array:
-        """A line with the text's sums, then one for each rare word."""
-        if file not in _tries:
-            _tries[file] = Trie(load(SparkFiles.get(file)))
-        trie, out = _tries[file], []
-        for part in pieces(texts):
-            h, doc = tokens(part)
-            word = trie.words.find(h)
-            common = word >= 0
-            base = np.where(common, np.log10(np.append(trie.counts, 0)[word] + 1.0) - floor, 0)
-            scores = trie.score(word, np.append(True, doc[1:] != doc[:-1]), lambda at, base=base: base[at])
-            n = len(part)
-            rare = np.flatnonzero(~common)
-            order = rare[np.lexsort((h[rare], doc[rare]))]
-            new = np.ones(len(order), bool)
-            new[1:] = (h[order][1:] != h[order][:-1]) | (doc[order][1:] != doc[order][:-1])
-            first = np.flatnonzero(new)
-            times, owner, key = np.diff(np.append(first, len(order))), doc[order[first]], h[order[first]]
-            sizes = np.bincount(owner, minlength=n)
-            head = np.cumsum(sizes) - sizes
-            columns = [
-                # The sums need no partner in the join; any number that spreads them will do.
-                np.insert(key.view(np.int64), head, np.arange(n) * 0x9E3779B97F4A7),
-                np.insert(times, head, 0),
-                np.insert(np.zeros(len(key), np.int64), head, np.bincount(doc, minlength=n)),
-                np.insert(np.zeros(len(key), np.int64), head, np.bincount(doc, common, n).astype(np.int64)),
-                np.insert(np.zeros(len(key)), head, np.bincount(doc, base, n)),
-                np.insert(np.zeros(len(key)), head, np.bincount(doc, scores, n)),
-            ]
-            ends = np.append(0, np.cumsum(sizes + 1)).astype(np.int32)
-            names = ["word", "times", "tokens", "known", "base", "score"]
-            out.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in columns], names)))
-        return pa.concat_arrays(out)
-
-    numbered = documents.select(F.struct(*keep).alias("kept"), "text", F.monotonically_increasing_id().alias("row"))
-    found = numbered.select("kept", "row", F.inline(lines("text")))
-    found = found.withColumn("kept", F.when(F.col("times") == 0, F.col("kept")))
-    joined = found.join(model.counts, F.col("word") == F.col("key"), "left")
-    rare = F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1.0) - floor))
-    rows = joined.groupBy("row").agg(
-        F.first("kept", ignorenulls=True).alias("kept"),
-        F.sum("tokens").alias("n_tokens"),
-        (F.sum("known") + F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("base") + rare).alias("base_score"),
-        (F.sum("score") + rare).alias("score"),
-    )
-    return rows.select("kept.*", "n_tokens", "n_known", "base_score", "score")
+    own = documents is model.documents
+    rows = documents.select(F.struct(*keep).alias("kept"), "text", (model.chosen if own else F.lit(False)).alias("learned"), F.lit(True).alias("asked"))
+    kept = rows.schema["kept"].dataType
+    if not own:
+        rows = rows.union(model.documents.where(model.chosen).select(F.lit(None).cast(kept), "text", F.lit(True), F.lit(False)))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    # Stored, so that a chunk has the same texts when its counts come back.
+    chunks = rows.mapInArrow(_chunks, "chunk long, size long, data binary").checkpoint()
+    total, distinct = model.total, model.distinct
+    bits = max(1, ((chunks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES).bit_length())
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw, shards in zip(batch.column("data"), batch.column("shards"), strict=True):
+                rows, texts = _unpacked(raw.as_py())
+                keys, doc, last = _ngrams(texts)
+                keys, back = np.unique(keys, return_inverse=True)
+                parts = sorted((s["shard"], s["counts"]) for s in shards.as_py())
+                sizes = np.unique(keys >> np.uint64(64 - bits), return_counts=True)[1]
+                counts = np.concatenate([_counts(c, n) for (_, c), n in zip(parts, sizes.tolist(), strict=True)])[back]
+                by_length = np.split(counts, np.cumsum([len(at) for at in last])[:-1])
+                context = by_length[0]
+                chance = (context + 1) / (total + distinct + 1)
+                base = np.log10(chance)
+                for at, n in zip(last[1:], by_length[1:], strict=True):
+                    chance[at] = (n + PRIOR * chance[at]) / (context[at - 1] + PRIOR)
+                    context = np.zeros(len(doc), np.int64)
+                    context[at] = n
+                docs = len(rows)
+                out = {
+                    "kept": rows.column("kept"),
+                    "n_tokens": pa.array(np.bincount(doc, minlength=docs)),
+                    "n_known": pa.array(np.bincount(doc, by_length[0] > 0, docs).astype(np.int64)),
+                    "base_score": pa.array(np.bincount(doc, base, docs)),
+                    "score": pa.array(np.bincount(doc, np.log10(chance), docs)),
+                }
+                yield pa.RecordBatch.from_pydict(out).filter(rows.column("asked"))
+
+    counts = _counts_for_chunks(chunks, bits).groupBy("chunk").agg(F.collect_list(F.struct("shard", "counts")).alias("shards"))
+    schema = StructType().add("kept", kept)
+    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")):
+        schema.add(name, kind)
+    scored = chunks.join(counts, "chunk").select("data", "shards").mapInArrow(sums, schema)
+    return scored.select("kept.*", "n_tokens", "n_known", "base_score", "score")

@@ -57,6 +57,28 @@ def test_language_model_sums_and_normalisation(spark):
     assert all(r.score < 0 for r in scored) and len(scored) == len(pairs) + 1
 
 
+def test_language_model_keeps_rare_ngrams_of_a_large_corpus(spark, monkeypatch):
+    # Made-up words; the one pair and triple are far below 1/100,000 of the tokens.
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100_000)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 50_000)
+    train = documents(spark, [prose(k, 15_000) for k in range(20)] + ["zor quim vask", "quim zor", "vask"])
+    model = language_model.fit(train)
+    asked = documents(spark, ["zor quim vask", "quim vask zor"])
+    scores = {r.doc_id: r for r in language_model.score(asked, model, ["doc_id"]).collect()}
+    alone = {w: (n + 1) / (model.total + model.distinct + 1) for w, n in (("zor", 2), ("quim", 2), ("vask", 2), (None, 23))}
+    prior = language_model.PRIOR
+
+    def after(both, context, shorter):
+        return (both + prior * shorter) / (context + prior)
+
+    quim, vask, end = after(1, 2, alone["quim"]), after(1, 2, alone["vask"]), after(2, 2, alone[None])
+    want = alone["zor"] * quim * after(1, 1, vask) * after(1, 1, end)
+    assert scores[0].score == pytest.approx(math.log10(want))
+    assert scores[0].score > scores[1].score and scores[0].base_score == pytest.approx(scores[1].base_score)
+    own = {r.doc_id: r.score for r in language_model.score(train, model, ["doc_id"]).collect()}
+    assert own[20] == pytest.approx(scores[0].score) and len(own) == 23
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(1)
     for n, top in ((0, 10), (1, 5), (1000, 1001), (5000, 10**12)):
