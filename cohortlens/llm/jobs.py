@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language_model, packing, personal_data, quality, repeats, search, secrets, simhash, spans, toxicity
+from cohortlens.llm import decontamination, embeddings, language_model, packing, personal_data, quality, repeats, search, secrets, simhash, spans, toxicity
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
+LEAST_COSINE = 0.93
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -120,3 +121,8 @@ def search_similar(spark: SparkSession, input_dir: str, k: int = 10) -> DataFram
     documents = table(spark, input_dir, "documents")
     queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
     return search.search(documents, queries, k)
+
+
+def group_near_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every embedding's links to others of its label, and its group of near copies."""
+    return embeddings.near_duplicates(table(spark, input_dir, "embeddings"), LEAST_COSINE)
