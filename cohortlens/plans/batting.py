@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import rates
 from cohortlens.operators import career, cleaning
-from cohortlens.sources import store
-from cohortlens.sources.tables import BATTING_COUNTS, read_inputs, read_table
+from cohortlens.sources import keyed_table, store
+from cohortlens.sources.tables import BATTING, BATTING_COUNTS, ddl, read_inputs, read_table
 
 
 def woba_terms(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -118,28 +118,34 @@ def approx_distinct_players_per_season(spark: SparkSession, input_dir: str, lg_k
 def validate_batting(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine rows breaking the rate arithmetic; returns the quarantined rows.
 
-    One pass writes both tables as the two partitions of ``<dir>/checked``:
+    One pass writes both tables as the two partitions of ``<version>/checked``:
     ``clean=false`` is the quarantine (rows with their broken rules) and
     ``clean=true`` the clean table.
     """
-    path = store.job_dir(spark, "validate_batting", output_dir) + "/checked"
     checked = cleaning.with_reasons(read_table(spark, input_dir, "batting"), BATTING_COUNTS)
-    checked.withColumn("clean", F.size("reasons") == 0).write.partitionBy("clean").parquet(path)
+    with store.new_version(spark, "validate_batting", output_dir) as folder:
+        path = folder + "/checked"
+        checked.withColumn("clean", F.size("reasons") == 0).write.partitionBy("clean").parquet(path)
     stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(path)
     return stored.where(~F.col("clean")).drop("clean")
 
 
-def merge_batting_updates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, stored: str | None = None
-) -> DataFrame:
-    """Upsert the later release into batting and store the merged table.
+def merge_batting_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the later release into the stored batting table, which the merged one replaces.
 
-    ``stored`` names the table of an earlier merge to start from, so that each
-    release builds on the last; otherwise the input's batting table is taken.
-    Applying a release again changes nothing.
+    If ``output_dir`` holds a table from an earlier merge, the release is applied to that
+    one, and only the files that hold its keys are read and written; otherwise the input's
+    batting table is taken.  Applying a release again changes nothing.
     """
-    path = store.job_dir(spark, "merge_batting_updates", output_dir) + "/batting"
     batting, updates = read_inputs(spark, input_dir, "batting", "batting_updates")
-    if stored:
-        batting = spark.read.schema(batting.schema).parquet(stored)
-    return store.materialize(cleaning.merge_updates(batting, updates), path)
+    base = store.stored_at(spark, "merge_batting_updates", output_dir)
+    if output_dir and store.current(spark, base):
+        apply_updates(updates, base)
+    else:
+        keyed_table.replace(cleaning.merge_updates(batting, updates), base, cleaning.KEY)
+    return keyed_table.read(spark, base, batting.schema)
+
+
+def apply_updates(updates: DataFrame, base: str, name: str | None = None) -> None:
+    """Upsert updates into the keyed batting table in ``base``, in the files that hold their keys."""
+    keyed_table.rewrite(base, updates, lambda rows: cleaning.merge_updates(rows, updates), ddl(BATTING), name)

@@ -26,9 +26,9 @@ def route_raw_appearance_lines(spark: SparkSession, input_dir: str) -> DataFrame
 
 def raw_lines_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lines that are neither kind of record, with the reason; stored as a quarantine table."""
-    path = store.job_dir(spark, "raw_lines_rejects", output_dir) + "/quarantine"
     rej = lines.rejects(lines.classify(read_table(spark, input_dir, "raw_lines")))
-    return store.materialize(rej, path)
+    with store.new_version(spark, "raw_lines_rejects", output_dir) as folder:
+        return store.materialize(rej, folder + "/quarantine")
 
 
 def line_profiles(raw: DataFrame, halloffame: DataFrame, weights: DataFrame) -> DataFrame:
@@ -89,12 +89,11 @@ def raw_line_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def overlooked_hits_only(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report from text lines using hits alone, written as headerless text lines."""
-    path = store.job_dir(spark, "overlooked_hits_only", output_dir) + "/lines"
     raw, hof, w = read_inputs(spark, input_dir, "raw_lines", "halloffame", "woba_weights")
-    shared = store.job_dir(spark, "overlooked_hits_only", output_dir) + "/shared_profiles"
-    rep = profiles.report(store.shared(line_profiles(raw, hof, w), shared), DEFAULT)
-    out = rep.select(
-        report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
-    )
-    files.write_lines(out, path)
-    return files.read_lines(spark, path)
+    with store.new_version(spark, "overlooked_hits_only", output_dir) as folder:
+        rep = profiles.report(store.shared(line_profiles(raw, hof, w), folder + "/shared_profiles"), DEFAULT)
+        out = rep.select(
+            report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
+        )
+        files.write_lines(out, folder + "/lines")
+        return files.read_lines(spark, folder + "/lines")

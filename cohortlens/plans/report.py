@@ -43,11 +43,10 @@ def shared_profiles(
     job: str,
     opts: ReportOptions = DEFAULT,
     batting: DataFrame | None = None,
-    output_dir: str | None = None,
 ) -> DataFrame:
     """Profiles stored once (in the job's folder) for jobs that rank contenders
     against the cohort: the ranking and the contender rows both start from them."""
-    path = store.job_dir(spark, job, output_dir) + "/shared_profiles"
+    path = store.job_dir(spark, job) + "/shared_profiles"
     return store.shared(load_profiles(spark, input_dir, opts, batting), path)
 
 
@@ -65,8 +64,8 @@ def profile_table(prof: DataFrame) -> DataFrame:
 
 def player_profile_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """One stored profile per player, replacing the previous table; returns the stored copy."""
-    path = store.job_dir(spark, "player_profile_table", output_dir) + "/profile"
-    return store.materialize(profile_table(load_profiles(spark, input_dir)), path)
+    with store.new_version(spark, "player_profile_table", output_dir) as folder:
+        return store.materialize(profile_table(load_profiles(spark, input_dir)), folder + "/profile")
 
 
 def hof_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,12 +135,18 @@ def overlooked_report(prof: DataFrame, opts: ReportOptions = DEFAULT) -> DataFra
 def overlooked_candidates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flagship: write the report as one headed CSV, ordered by position then player.
 
-    Returns the written report read back.
+    It replaces the report written before, as the current version.  Returns the
+    written report read back.
     """
-    path = store.job_dir(spark, "overlooked_candidates", output_dir) + "/report"
-    rep = overlooked_report(shared_profiles(spark, input_dir, "overlooked_candidates", output_dir=output_dir))
-    files.write_single_csv(rep, path, profiles.report_order(DEFAULT.positions))
-    return files.read_report_csv(spark, path, REPORT_COLUMNS)
+    with store.new_version(spark, "overlooked_candidates", output_dir) as folder:
+        prof = store.shared(load_profiles(spark, input_dir), folder + "/shared_profiles")
+        return write_report(prof, folder + "/report")
+
+
+def write_report(prof: DataFrame, path: str) -> DataFrame:
+    """The report from profiles as one headed CSV at ``path``, read back."""
+    files.write_single_csv(overlooked_report(prof), path, profiles.report_order(DEFAULT.positions))
+    return files.read_report_csv(prof.sparkSession, path, REPORT_COLUMNS)
 
 
 def overlooked_by_quantile(spark: SparkSession, input_dir: str, q: float = 0.5) -> DataFrame:
@@ -191,13 +196,13 @@ def position_report(
 
 def report_text_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report as headerless ``id,position,woba,percentage`` lines, fixed decimals."""
-    path = store.job_dir(spark, "report_text_lines", output_dir) + "/lines"
-    rep = overlooked_report(shared_profiles(spark, input_dir, "report_text_lines", output_dir=output_dir))
-    lines = rep.select(
-        report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
-    )
-    files.write_lines(lines, path)
-    return files.read_lines(spark, path)
+    with store.new_version(spark, "report_text_lines", output_dir) as folder:
+        rep = overlooked_report(store.shared(load_profiles(spark, input_dir), folder + "/shared_profiles"))
+        lines = rep.select(
+            report_line(F.col("player_id"), F.col("most_played_position"), F.col("woba"), F.col("percentage")).alias("line")
+        )
+        files.write_lines(lines, folder + "/lines")
+        return files.read_lines(spark, folder + "/lines")
 
 
 def report_after_updates(spark: SparkSession, input_dir: str) -> DataFrame:

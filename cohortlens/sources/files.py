@@ -7,7 +7,7 @@ the new files appear only when the job commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import typed
@@ -83,6 +83,39 @@ def write_single_csv(df: DataFrame, path: str, order=None) -> None:
     out.write.options(**CSV_OPTIONS).csv(path)
 
 
+FILE_ROWS = 1_000_000
+EMPTY = "\uffff"
+
+
+def write_sorted_csv(df: DataFrame, path: str, order, file_rows: int = FILE_ROWS) -> None:
+    """Headed CSV files that form one table sorted by ``order`` when read by ascending name.
+
+    Ranges of ``order`` are sorted side by side, so no task handles the whole table; give
+    enough columns to tell the rows of a frequent key apart.  A file has at most
+    ``file_rows`` rows.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
+
+
+def read_sorted_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Rows of ``write_sorted_csv`` with ``row_no``, counted from 1 through all files by ascending name.
+
+    Values may hold line breaks, so each file is read by one task.
+    """
+    # NULL is an empty field and empty text is "", which the reader tells apart only by a mark of its own.
+    rows = _reader(spark, True).option("emptyValue", EMPTY).schema(", ".join(f"`{c}` {t}" for c, t in columns)).csv(path)
+    texts = {c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c, t in columns if t == "string"}
+    rows = rows.withColumns(texts).select("*", F.col("_metadata.file_name").alias("__file"), F.monotonically_increasing_id().alias("__at"))
+    # One row for each file.
+    sizes = rows.groupBy("__file").agg(F.count("*").alias("__rows"))
+    before = F.coalesce(F.sum("__rows").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("__file", before.alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__file").orderBy("__at"))
+    numbered = rows.withColumn("__place", place).join(F.broadcast(starts), "__file")
+    return numbered.select((F.col("__before") + F.col("__place")).cast("bigint").alias("row_no"), *[c for c, _ in columns])
+
+
 def read_report_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a written report back with its fixed schema."""
     return typed(

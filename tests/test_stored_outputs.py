@@ -7,18 +7,67 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cohortlens.operators import lines, ranking
+from cohortlens.operators import cleaning, lines, ranking
 from cohortlens.plans import batting, documents, report
-from cohortlens.sources import files, store
+from cohortlens.sources import files, keyed_table, store
 from cohortlens.sources.tables import read_table
 from support import data, rows_of
 
 
 def test_merge_builds_on_the_last_release(spark, tmp_path):
-    d = data("odd")
-    first = batting.merge_batting_updates(spark, d, str(tmp_path / "1"))
-    again = batting.merge_batting_updates(spark, d, str(tmp_path / "2"), stored=str(tmp_path / "1" / "batting"))
+    d, base = data("odd"), str(tmp_path)
+    first = batting.merge_batting_updates(spark, d, base)
+    again = batting.merge_batting_updates(spark, d, base)
     assert rows_of(first.collect()) == rows_of(again.collect())
+    assert len(store.versions(spark, base)) == 2
+
+
+def test_a_small_release_touches_only_the_files_of_its_keys(spark, tmp_path):
+    base = str(tmp_path)
+    table, updates = (read_table(spark, data("sf0.001"), n) for n in ("batting", "batting_updates"))
+    keyed_table.replace(table, base, cleaning.KEY, groups=64)
+    before = keyed_table.read(spark, base, table.schema)
+    keys = [tuple(r[k] for k in cleaning.KEY) for r in updates.select(*cleaning.KEY).distinct().limit(3).collect()]
+    few = updates.where(F.struct(*cleaning.KEY).isin([F.struct(*map(F.lit, k)) for k in keys]))
+    batting.apply_updates(few, base)
+    after = keyed_table.read(spark, base, table.schema)
+    old, new = set(before.inputFiles()), set(after.inputFiles())
+    assert len(new - old) <= 3 and len(old - new) <= 3 and len(old & new) >= 55
+    assert rows_of(after.collect()) == rows_of(cleaning.merge_updates(table, few).collect())
+    assert rows_of(before.collect()) == rows_of(table.collect())  # the version before stays readable
+    batting.apply_updates(updates.limit(0), base)
+    assert set(keyed_table.read(spark, base, table.schema).inputFiles()) == new
+
+
+def test_a_keyed_table_may_lose_all_rows(spark, tmp_path):
+    base = str(tmp_path)
+    keyed_table.replace(spark.range(5), base, ["id"], groups=2)
+    keyed_table.rewrite(base, spark.range(5), lambda rows: rows.where("id > 9"), "id long")
+    assert keyed_table.read(spark, base, "id long").count() == 0
+    keyed_table.rewrite(base, spark.range(3), lambda rows: rows.union(spark.range(3)), "id long")
+    assert keyed_table.read(spark, base, "id long").count() == 3
+
+
+def test_a_stopped_run_leaves_the_report_before(spark, tmp_path, monkeypatch):
+    d, base = data("sf0.001"), str(tmp_path)
+    first = rows_of(report.overlooked_candidates(spark, d, base).collect())
+
+    def stops(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    write = files.write_single_csv
+    monkeypatch.setattr(files, "write_single_csv", stops)
+    before = store.current(spark, base)
+    with pytest.raises(RuntimeError):
+        report.overlooked_candidates(spark, d, base)
+    assert store.current(spark, base) == before
+    monkeypatch.undo()
+    assert rows_of(report.overlooked_candidates(spark, d, base).collect()) == first
+    assert store.current(spark, base) != before
+    assert [v.version for v in store.versions(spark, base)] == [1, 2]
+    for v in store.versions(spark, base):
+        assert rows_of(files.read_report_csv(spark, v.folder + "/report", report.REPORT_COLUMNS).collect()) == first
 
 
 def test_earlier_results_stay_readable(spark):
@@ -50,7 +99,7 @@ def test_validation_split_is_complete(spark, tmp_path):
     d = data("odd")
     batting.validate_batting(spark, d, str(tmp_path))
     # Partition values are discovered as text; read the flag back as boolean.
-    stored = spark.read.parquet(str(tmp_path / "checked")).withColumn("clean", F.col("clean").cast("boolean"))
+    stored = spark.read.parquet(store.current(spark, str(tmp_path)) + "/checked").withColumn("clean", F.col("clean").cast("boolean"))
     clean = stored.where(F.col("clean")).drop("clean", "reasons")
     bad = stored.where(~F.col("clean"))
     assert bad.where(F.size("reasons") == 0).count() == 0
@@ -61,7 +110,7 @@ def test_validation_split_is_complete(spark, tmp_path):
 def test_document_quarantine_holds_unreadable_documents(spark, tmp_path):
     d = data("odd")
     documents.position_totals_from_docs(spark, d, str(tmp_path))
-    quarantined = {r.doc_id for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+    quarantined = {r.doc_id for r in spark.read.parquet(store.current(spark, str(tmp_path)) + "/quarantine").collect()}
     cols = ("g_c", "g_p", "g_1b", "g_2b", "g_3b", "g_ss", "g_of", "g_dh")
     readable = re.compile(r"[+-]?[0-9]+(\.0)?")
 
