@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import rates
 from cohortlens.functions.formatting import report_line
 from cohortlens.operators import ballots, career, lines, positions, profiles
+from cohortlens.operators.folding import Fold, fold_records
 from cohortlens.options import DEFAULT, TIE_ORDER_OF_FIRST
 from cohortlens.sources import files, store
 from cohortlens.sources.tables import read_inputs, read_table
@@ -97,3 +98,42 @@ def overlooked_hits_only(spark: SparkSession, input_dir: str, output_dir: str |
         )
         files.write_lines(out, folder + "/lines")
         return files.read_lines(spark, folder + "/lines")
+
+
+class Continuity(Fold):
+    """How unbroken a career was, from the years of a player's batting and appearance records."""
+
+    SCHEMA = "player_id string, seasons bigint, longest_run bigint, fielding_only bigint"
+
+    def start(self):
+        return set(), set()
+
+    def add(self, state, record):
+        if record["year_id"] is not None:
+            state[not record["is_batting"]].add(record["year_id"])
+        return state
+
+    def merge(self, state, other):
+        return state[0] | other[0], state[1] | other[1]
+
+    def finish(self, key, state):
+        batting, fielding = state
+        if not batting or not fielding:
+            return None
+        longest = run = 0
+        for year in sorted(batting):
+            run = run + 1 if year - 1 in batting else 1
+            longest = max(longest, run)
+        return key, len(batting), longest, len(fielding - batting)
+
+
+def player_record_fold(spark: SparkSession, input_dir: str, fold: Fold | None = None, schema: str = Continuity.SCHEMA) -> DataFrame:
+    """All text-line records of each player, of both kinds, reduced with a fold of the user's.
+
+    A record has ``player_id``, ``year_id``, ``is_batting`` and the fields of its kind; those of
+    the other kind are None.  By default the fold tells how unbroken each career was.
+    """
+    records = lines.all_records(lines.classify(read_table(spark, input_dir, "raw_lines")))
+    if fold is None:
+        records = records.select("player_id", "year_id", "is_batting")
+    return fold_records(records, "player_id", fold or Continuity(), schema)

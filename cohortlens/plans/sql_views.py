@@ -11,12 +11,14 @@ text.  The cohort ranking then runs on the bucketed operator, as in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import career, profiles
 from cohortlens.options import DEFAULT
-from cohortlens.plans.report import player_profile_table
+from cohortlens.plans.report import load_profiles, profile_table
 from cohortlens.sources.tables import read_inputs
 
 FUNCTIONS = (
@@ -128,21 +130,37 @@ FROM positions
 """
 
 
-def ask(spark: SparkSession, input_dir: str, question: str, **values) -> DataFrame:
+#: A function of the user's: the Python function and the SQL type it returns.
+OwnFunctions = dict[str, tuple[Callable, str]]
+
+
+def register_own(spark: SparkSession, functions: OwnFunctions) -> None:
+    """Make Python functions callable in the session's SQL by name, on columns and over aggregates.
+
+    A function gets one value for each argument, NULL as None, and returns a value of its
+    type or None.  An error in it ends the query.  Values travel in Arrow batches.
+    """
+    for name, (function, returns) in functions.items():
+        spark.udf.register(name, F.udf(function, returns, useArrow=True))
+
+
+def ask(spark: SparkSession, input_dir: str, question: str, functions: OwnFunctions | None = None, **values) -> DataFrame:
     """The answer to an SQL question over the tables in ``input_dir``.
 
     The text can read ``batting``, ``appearances``, ``halloffame``, ``woba_weights``,
     the profiles as ``player_profile_table``, and ``rate_terms``: batting rows of
     weighted seasons with their numerator in thousandths (``num_m``) and
     denominator (``den``).  It can call ``woba_rate(num_m, den)`` and
-    ``share_pct(part, whole)``, also on sums.  ``values`` are bound to the
+    ``share_pct(part, whole)``, also on sums, and the user's own ``functions``
+    (see ``register_own``).  ``values`` are bound to the
     parameters ``:name``; they are never part of the text.  The names are
     temporary views of the session and follow the last question's folder.
     """
     register_functions(spark)
+    register_own(spark, functions or {})
     tables = dict(zip(INPUT_TABLES, read_inputs(spark, input_dir, *INPUT_TABLES), strict=True))
     tables["rate_terms"] = career.weighted_rows(tables["batting"], tables["woba_weights"])
-    tables["player_profile_table"] = player_profile_table(spark, input_dir)
+    tables["player_profile_table"] = profile_table(load_profiles(spark, input_dir))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(question, args=values)
@@ -151,3 +169,29 @@ def ask(spark: SparkSession, input_dir: str, question: str, **values) -> DataFra
 def inductions_by_position(spark: SparkSession, input_dir: str, cutoff: int = 2017, floor: int = 4000) -> DataFrame:
     """Per position: established players, how many were inducted, and their pooled rate."""
     return ask(spark, input_dir, INDUCTIONS_BY_POSITION, cutoff=cutoff, floor=floor)
+
+
+def decade(year: int | None) -> str | None:
+    """The decade of a year, as '1990s'."""
+    return None if year is None else f"{year // 10 * 10}s"
+
+
+def expected_runs(h: int | None, bb: int | None, tb: int | None, ab: int | None) -> float | None:
+    """Runs that a team's hits, walks and total bases usually bring."""
+    if None in (h, bb, tb, ab) or ab + bb == 0:
+        return None
+    return (h + bb) * tb / (ab + bb)
+
+
+# Does the formula for expected runs fit every era?
+RUNS_BY_DECADE = """
+SELECT decade(year_id) AS decade, lg_id, SUM(r) AS runs,
+  expected_runs(SUM(h), SUM(bb), SUM(h) + SUM(doubles) + 2 * SUM(triples) + 3 * SUM(hr), SUM(ab)) AS expected
+FROM batting
+GROUP BY decade(year_id), lg_id
+"""
+
+
+def runs_by_decade(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Runs of each decade and league beside those expected, by functions of the user's own."""
+    return ask(spark, input_dir, RUNS_BY_DECADE, {"decade": (decade, "string"), "expected_runs": (expected_runs, "double")})

@@ -3,7 +3,7 @@ smallest one and the one with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from cohortlens.plans import ballots, batting, comparisons, documents, fielding, lines, report, sql_views, variants
+from cohortlens.plans import ballots, batting, comparisons, documents, fielding, lines, releases, report, sql_views, variants
 from cohortlens.plans.sql_text import reference_sql
 from support import duck_for, rows_of
 
@@ -62,6 +62,11 @@ JOBS = {
     "report_agreement": comparisons.report_agreement,
     "report_backtest": comparisons.report_backtest,
     "analyst_sql": sql_views.inductions_by_position,
+    "sorted_batting_release": releases.sorted_batting_release,
+    "player_record_fold": lines.player_record_fold,
+    "ballots_to_induction": ballots.ballots_to_induction,
+    "ballot_document_search": ballots.ballot_document_search,
+    "sql_with_own_functions": sql_views.runs_by_decade,
 }
 
 

@@ -76,6 +76,21 @@ def test_jdbc_ranges_do_not_change_rows(spark, ranges):
     assert rows_of(got.collect()) == rows_of(want)
 
 
+def test_database_ranges_follow_the_rows(spark):
+    # Nine of ten rows are of one year, and a few years lie far away.
+    rows = [(2000 if k % 10 else (None if k % 50 == 0 else 1 + k * 7919), k % 200 if k % 3 else None, k) for k in range(5000)]
+    table = spark.createDataFrame(rows, "year_id int, votes int, id int")
+    url, props = f"jdbc:derby:memory:u{os.getpid()};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.write_table(table, url, "t", None, props)
+    got = jdbc.read_ranges(spark, url, "t", ["year_id", "votes"], 10, props)
+    assert rows_of(got.collect()) == rows_of(rows)
+    sizes = [r[0] for r in got.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    # The largest key of both columns is one year's ballots without votes: 1,500 rows.
+    assert sorted(sizes)[-1] <= 2000 and sorted(sizes)[-2] <= 750
+    by_year = jdbc.read_ranges(spark, url, "t", "year_id", 10, props)
+    assert rows_of(by_year.collect()) == rows_of(rows)
+
+
 def test_bulk_load_is_idempotent_per_load(spark, tmp_path):
     b = spark.read.parquet(f"{data('sf0.001')}/batting.parquet").limit(50)
     files.write_csv(b, str(tmp_path / "csv"))
