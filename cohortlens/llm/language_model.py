@@ -4,7 +4,9 @@ Every word, pair and triple of the training texts counts, however rare, so the m
 grows with the corpus.  It is never in one place: texts are cut into chunks, and each
 chunk sends its distinct n-grams to key-range shards, which add up the counts of all
 chunks and send each its own back.  A shard holds a bounded number of n-grams, and an
-n-gram comes at most once from each chunk, so frequent ones skew nothing.
+n-gram comes at most once from each chunk, so frequent ones skew nothing.  On the way the
+n-grams are Elias-Fano lists of hashes, about three and a half bytes each.  Words have
+full hashes; for longer n-grams a shard takes two for one at a rate of some in a million.
 
 Without context a word has probability (count + 1) / (N + V + 1) for N training tokens
 and V distinct ones.  After a context it has (count of both + PRIOR * probability in the
@@ -23,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens.llm.elias_fano import packed, unpacked
 from cohortlens.llm.words import pieces, split, windows
 
 ORDER = 3
 PRIOR = 5.0
 CHUNK_BYTES = 4_000_000
 SHARD_BYTES = 8_000_000
-_KEY_BYTES = 6
+#: Bits of an n-gram's hash within its shard.
+_KEY_BITS = 40
 _END = np.uint64(0x5DEECE66D1CE4E5B)
 
 
@@ -66,11 +70,23 @@ def fit(documents: DataFrame, chosen: Column | None = None) -> Model:
     return Model(documents, chosen, *counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Keys of all n-grams, shortest first; the text of each token; and the last token of each n-gram, by length."""
+def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+    """Keys of all words, and of all longer n-grams, shortest first; the text of each token; and the last token of each n-gram, by length."""
     h, doc = tokens(texts)
     found = [windows(h, doc, n) for n in range(1, ORDER + 1)]
-    return np.concatenate([key for key, _ in found]), doc, [at + n for n, (_, at) in enumerate(found)]
+    longer = np.concatenate([key for key, _ in found[1:]])
+    return [found[0][0], longer], doc, [at + n for n, (_, at) in enumerate(found)]
+
+
+def _in_shards(keys: np.ndarray, longer: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rising keys: the number of each shard that they meet, where it begins, and what a shard knows of each key.
+
+    A key's shard is its first `bits` bits.  Words (longer = 0) and longer n-grams (1) have shards of their own.
+    """
+    shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(keys) else np.zeros(0, np.int64)
+    own = keys << np.uint64(bits) >> np.uint64(64 - _KEY_BITS if longer else bits)
+    return 2 * shard[first] + longer, first, own
 
 
 def _small(counts: np.ndarray) -> bytes:
@@ -106,44 +122,32 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counts_for_chunks(chunks: DataFrame, bits: int) -> DataFrame:
-    """(chunk, shard, counts): how often the chunk's distinct n-grams of a shard, in order, occur in the training texts.
-
-    An n-gram's shard is the first `bits` bits of its key.
-    """
+    """(chunk, shard, counts): how often the chunk's distinct n-grams of a shard, in order, occur in the training texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, raw in zip(batch.column("chunk").to_pylist(), batch.column("data"), strict=True):
                 rows, texts = _unpacked(raw.as_py())
-                keys, doc, last = _ngrams(texts)
+                kinds, doc, last = _ngrams(texts)
                 learned = rows.column("learned").to_numpy(zero_copy_only=False)[doc]
-                keys, back = np.unique(keys, return_inverse=True)
-                times = np.bincount(back, np.concatenate([learned[at] for at in last]), len(keys)).astype(np.int64)
-                shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
-                first = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
-                # Within a shard, the bits after the shard's own tell n-grams apart.
-                short = (keys << np.uint64(bits) >> np.uint64(64 - 8 * _KEY_BYTES)).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-                ends = [*first[1:].tolist(), len(keys)]
-                spans = list(zip(first.tolist(), ends, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(shard[first]),
-                        pa.array([chunk] * len(first)),
-                        pa.array([short[a:b].tobytes() for a, b in spans]),
-                        pa.array([_small(times[a:b]) for a, b in spans]),
-                    ],
-                    ["shard", "chunk", "keys", "times"],
-                )
+                for longer, at in enumerate((last[0], np.concatenate(last[1:]))):
+                    keys, back = np.unique(kinds[longer], return_inverse=True)
+                    times = np.bincount(back, learned[at], len(keys)).astype(np.int64)
+                    shards, first, own = _in_shards(keys, longer, bits)
+                    spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)], strict=False))
+                    top = _KEY_BITS if longer else 64 - bits
+                    values = [[packed(own[a:b], top) for a, b in spans], [_small(times[a:b]) for a, b in spans]]
+                    columns = [pa.array(shards), pa.array([chunk] * len(spans), pa.int64()), *[pa.array(v, pa.binary()) for v in values]]
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "chunk", "keys", "times"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for shard, own in groupby(rows, itemgetter(0)):
-            _, chunks, parts, times = zip(*own, strict=True)
-            ends = np.cumsum([0, *(len(p) // _KEY_BYTES for p in parts)])
-            keys = np.zeros((ends[-1], 8), np.uint8)
-            keys[:, :_KEY_BYTES] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, _KEY_BYTES)
-            count = np.concatenate([_counts(t, n) for t, n in zip(times, np.diff(ends).tolist(), strict=True)])
-            _, back = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+            _, chunks, lists, times = zip(*own, strict=True)
+            parts = [unpacked(raw) for raw in lists]
+            ends = np.cumsum([0, *map(len, parts)])
+            count = np.concatenate([_counts(t, len(p)) for t, p in zip(times, parts, strict=True)])
+            _, back = np.unique(np.concatenate(parts), return_inverse=True)
             total = np.bincount(back, count).astype(np.int64)[back]
             counts = [_small(total[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array([shard] * len(chunks)), pa.array(counts)], ["chunk", "shard", "counts"])
@@ -174,12 +178,15 @@ def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
         for batch in batches:
             for raw, shards in zip(batch.column("data"), batch.column("shards"), strict=True):
                 rows, texts = _unpacked(raw.as_py())
-                keys, doc, last = _ngrams(texts)
-                keys, back = np.unique(keys, return_inverse=True)
-                parts = sorted((s["shard"], s["counts"]) for s in shards.as_py())
-                sizes = np.unique(keys >> np.uint64(64 - bits), return_counts=True)[1]
-                counts = np.concatenate([_counts(c, n) for (_, c), n in zip(parts, sizes.tolist(), strict=True)])[back]
-                by_length = np.split(counts, np.cumsum([len(at) for at in last])[:-1])
+                kinds, doc, last = _ngrams(texts)
+                answers, counts = {s["shard"]: s["counts"] for s in shards.as_py()}, []
+                for longer, keys in enumerate(kinds):
+                    keys, back = np.unique(keys, return_inverse=True)
+                    numbers, first, _ = _in_shards(keys, longer, bits)
+                    sizes = np.diff(np.append(first, len(keys))).tolist()
+                    own = [_counts(answers[k], n) for k, n in zip(numbers.tolist(), sizes, strict=True)]
+                    counts.append(np.concatenate([np.zeros(0, np.int64), *own])[back])
+                by_length = [counts[0], *np.split(counts[1], np.cumsum([len(at) for at in last[1:]])[:-1])]
                 context = by_length[0]
                 chance = (context + 1) / (total + distinct + 1)
                 base = np.log10(chance)

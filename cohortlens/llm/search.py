@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.trie import Vocabulary
+from cohortlens.llm.vocabulary import Vocabulary
 from cohortlens.llm.words import Words, pieces, split
 from cohortlens.sources.store import job_dir, materialize
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import language_model, packing, quality, search, toxicity
-from cohortlens.llm.trie import EliasFano
+from cohortlens.llm.elias_fano import packed, unpacked
 from rows import ODD, documents, prose
 
 
@@ -79,14 +79,12 @@ def test_language_model_keeps_rare_ngrams_of_a_large_corpus(spark, monkeypatch):
     assert own[20] == pytest.approx(scores[0].score) and len(own) == 23
 
 
-def test_elias_fano_finds_what_it_holds():
+def test_elias_fano_lists_come_back():
     rng = np.random.default_rng(1)
-    for n, top in ((0, 10), (1, 5), (1000, 1001), (5000, 10**12)):
-        values = np.unique(rng.integers(0, top, n)).astype(np.uint64)
-        asked = np.concatenate([values, rng.integers(0, top, 300).astype(np.uint64)])
-        got = EliasFano(EliasFano.build(values, top)).find(asked)
-        place = {int(v): k for k, v in enumerate(values)}
-        assert got.tolist() == [place.get(int(v), -1) for v in asked]
+    for bits in (1, 5, 16, 40, 63):
+        for n in (0, 1, 2, 9, 1000):
+            values = np.sort(rng.integers(0, 1 << bits, n, dtype=np.uint64))
+            assert unpacked(packed(values, bits)).tolist() == values.tolist()
 
 
 @pytest.mark.parametrize("shard_rows", [10_000, 30])
