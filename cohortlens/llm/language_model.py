@@ -5,8 +5,8 @@ grows with the corpus.  It is never in one place: texts are cut into chunks, and
 chunk sends its distinct n-grams to key-range shards, which add up the counts of all
 chunks and send each its own back.  A shard holds a bounded number of n-grams, and an
 n-gram comes at most once from each chunk, so frequent ones skew nothing.  On the way the
-n-grams are Elias-Fano lists of hashes, about three and a half bytes each.  Words have
-full hashes; for longer n-grams a shard takes two for one at a rate of some in a million.
+n-grams are Elias-Fano lists of hashes, about three bytes each.  Words have full
+hashes; for longer n-grams a shard takes two for one at a rate of some in 100,000.
 
 Without context a word has probability (count + 1) / (N + V + 1) for N training tokens
 and V distinct ones.  After a context it has (count of both + PRIOR * probability in the
@@ -33,7 +33,7 @@ PRIOR = 5.0
 CHUNK_BYTES = 4_000_000
 SHARD_BYTES = 8_000_000
 #: Bits of an n-gram's hash within its shard.
-_KEY_BITS = 40
+_KEY_BITS = 36
 _END = np.uint64(0x5DEECE66D1CE4E5B)
 
 
@@ -117,8 +117,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batch.column("text"), CHUNK_BYTES):
             rows = batch.slice(at, len(part))
             at += len(part)
-            data = [pa.array([x]) for x in (rows.column("row")[0].as_py(), part.nbytes, _packed(rows))]
-            yield pa.RecordBatch.from_arrays(data, ["chunk", "size", "data"])
+            yield pa.RecordBatch.from_arrays([pa.array([rows.column("row")[0].as_py()]), pa.array([_packed(rows)])], ["chunk", "data"])
 
 
 def _counts_for_chunks(chunks: DataFrame, bits: int) -> DataFrame:
@@ -152,7 +151,7 @@ def _counts_for_chunks(chunks: DataFrame, bits: int) -> DataFrame:
             counts = [_small(total[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array([shard] * len(chunks)), pa.array(counts)], ["chunk", "shard", "counts"])
 
-    sent = chunks.select("chunk", "data").mapInArrow(send, "shard long, chunk long, keys binary, times binary")
+    sent = chunks.mapInArrow(send, "shard long, chunk long, keys binary, times binary")
     return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(add, "chunk long, shard long, counts binary")
 
 
@@ -161,7 +160,8 @@ def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
 
     n_known counts tokens met in training.  base_score uses word counts alone, score the
     n-grams too; both are log10 probabilities of the whole text and its end mark.  It is
-    cheapest for the table that the model was fitted on, whose texts are then read once.
+    cheapest for the table that the model was fitted on, whose texts then travel once.  Texts
+    must come in the same order when Spark repeats a lost task, as they do from files.
     """
     own = documents is model.documents
     rows = documents.select(F.struct(*keep).alias("kept"), "text", (model.chosen if own else F.lit(False)).alias("learned"), F.lit(True).alias("asked"))
@@ -169,10 +169,12 @@ def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     if not own:
         rows = rows.union(model.documents.where(model.chosen).select(F.lit(None).cast(kept), "text", F.lit(True), F.lit(False)))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    # Stored, so that a chunk has the same texts when its counts come back.
-    chunks = rows.mapInArrow(_chunks, "chunk long, size long, data binary").checkpoint()
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # One shuffle of the texts serves both steps: asking for counts, and scoring when they come back.
+    # The join below looks for null chunks; with the same filter here, Spark sees that the shuffles are equal.
+    chunks = rows.mapInArrow(_chunks, "chunk long, data binary").where("chunk is not null").repartition("chunk")
     total, distinct = model.total, model.distinct
-    bits = max(1, ((chunks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES).bit_length())
+    bits = max(1, (size // SHARD_BYTES).bit_length())
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,5 +210,5 @@ def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     schema = StructType().add("kept", kept)
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")):
         schema.add(name, kind)
-    scored = chunks.join(counts, "chunk").select("data", "shards").mapInArrow(sums, schema)
+    scored = chunks.join(counts, "chunk").mapInArrow(sums, schema)
     return scored.select("kept.*", "n_tokens", "n_known", "base_score", "score")
