@@ -1,8 +1,9 @@
 """Benchmark decontamination: documents that hold test items, exact or edited.
 
-Three-word seeds of the test items that are rare in the corpus are looked up in every
-document.  Where one occurs, the item is aligned with the words around it
-(Smith-Waterman), which scores edited and paraphrased copies too.
+Three-word seeds of the test items are looked up in every document.  Where a seed occurs
+that is rare in the corpus, the item is aligned with the words around it (Smith-Waterman),
+which scores edited and paraphrased copies too.  Where only common seeds occur, it is
+aligned if enough of its words stand there at all, so no copy is missed for its seeds.
 """
 
 from __future__ import annotations
@@ -38,23 +39,16 @@ class Items:
         seeds, at = windows(self.words, words.doc, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item, self.place = seeds[order], words.doc[at[order]], (at - self.begin[words.doc[at]])[order]
-        self.keep(np.ones(len(seeds), bool))
-
-    def keep(self, chosen: np.ndarray) -> None:
-        self.seeds, self.item, self.place = self.seeds[chosen], self.item[chosen], self.place[chosen]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seeds >> np.uint64(44)] = True
+        self.rare = np.ones(len(seeds), bool)
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Drop seeds met over COMMON times as often as the item's median seed.
-
-        The measure is relative, so an item that leaked into much of the corpus keeps its seeds.
-        """
-        if len(counts):
-            limit = np.zeros(len(self.ids))
-            for k in np.unique(self.item):
-                limit[k] = COMMON * max(np.median(counts[self.item == k]), 1)
-            self.keep(counts <= limit[self.item])
+    def mark_rare(self, counts: np.ndarray) -> None:
+        """Seeds are common when met over COMMON times as often as their item's median seed."""
+        limit = np.zeros(len(self.ids))
+        for k in np.unique(self.item):
+            limit[k] = COMMON * max(np.median(counts[self.item == k]), 1)
+        self.rare = counts <= limit[self.item]
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes and texts of the words, and where seeds occur: first word, number of the first equal seed."""
@@ -82,16 +76,19 @@ class Items:
         high = np.minimum(at - self.place[seed] + size + size // 2 + 1, bounds[doc[at] + 1])
         order = np.lexsort((low, item, doc[at]))
         best: dict[tuple[int, int], float] = {}
+        hits = zip(doc[at][order].tolist(), item[order].tolist(), low[order].tolist(), high[order].tolist(), self.rare[seed][order].tolist(), strict=True)
         open_ = None
-        for key, a, b in [*zip(zip(doc[at][order].tolist(), item[order].tolist(), strict=True), low[order].tolist(), high[order].tolist(), strict=True), (None, 0, 0)]:
-            if open_ and key == open_[0] and a <= open_[2]:
-                open_ = (key, open_[1], max(b, open_[2]))
+        for text, k, a, b, rare in [*hits, (None, 0, 0, 0, False)]:
+            if open_ and (text, k) == open_[0] and a <= open_[2]:
+                open_ = (open_[0], open_[1], max(b, open_[2]), rare or open_[3])
                 continue
             if open_:
-                (text, k), start, end = open_
-                score = similarity(self.words[self.begin[k] : self.begin[k + 1]], h[start:end])
-                best[text, k] = max(score, best.get((text, k), 0.0))
-            open_ = (key, a, b)
+                key, start, end, sure = open_
+                own, around = self.words[self.begin[key[1]] : self.begin[key[1] + 1]], h[start:end]
+                # An alignment matches no more words than the stretch has of the item.
+                if sure or np.isin(own, around).mean() >= LEAST_SIMILARITY:
+                    best[key] = max(similarity(own, around), best.get(key, 0.0))
+            open_ = ((text, k), a, b, rare)
         yield from ((text, k, score) for (text, k), score in sorted(best.items()) if score >= LEAST_SIMILARITY)
 
 
@@ -125,7 +122,7 @@ def matcher(documents: DataFrame, items: Items) -> Callable[[Column], Column]:
     for seed, n in documents.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
         counts[seed] = n
     # Equal seeds of several items share the first one's count.
-    items.keep_rare(counts[np.searchsorted(items.seeds, items.seeds)])
+    items.mark_rare(counts[np.searchsorted(items.seeds, items.seeds)])
 
     @F.arrow_udf(MATCHES)
     def of(texts: pa.Array) -> pa.Array:
@@ -172,7 +169,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item."""
+    """The documents that hold no test item; null and empty texts hold none."""
     clean = documents
     for of in matchers(documents, benchmark):
         clean = clean.where(F.size(of("text")) == 0)

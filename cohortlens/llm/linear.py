@@ -1,9 +1,9 @@
 """Logistic regression over hashed features, fitted in Spark and scored per batch.
 
 Every training row is the set of its feature numbers, below a fixed number of
-buckets.  Rows are dealt into shards; each shard runs follow-the-regularised-leader
-updates, and the shards' weights are averaged.  Only the averaged weights, one
-number a bucket at most, reach the driver.
+buckets.  The training rows are a sample of bounded size, so one task runs the
+follow-the-regularised-leader updates over all of them.  Only the weights, one number a
+bucket at most, reach the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.words import pieces
 
-SHARDS = 6
 # A text has several features a byte, so these pieces are smaller than elsewhere.
 PIECE_BYTES = 400_000
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -67,7 +66,7 @@ def fit(
     scale: a value for each feature when present, else 1.  No rows give zero weights.
     """
 
-    def shard(part: pd.DataFrame) -> pd.DataFrame:
+    def updates(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("doc_id")
         value = np.ones(buckets + 1) if scale is None else np.append(scale, 1.0)
         z, n = np.zeros(buckets + 1), np.zeros(buckets + 1)
@@ -90,11 +89,9 @@ def fit(
         used = np.flatnonzero(w)
         return pd.DataFrame({"bucket": used, "weight": w[used]})
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)))
-    fitted = dealt.groupBy("shard").applyInPandas(shard, "bucket long, weight double")
     out = np.zeros(buckets + 1)
-    for bucket, weight in fitted.groupBy("bucket").agg(F.sum("weight")).collect():
-        out[bucket] = weight / SHARDS
+    fitted = rows.groupBy(F.lit(0).alias("all")).applyInPandas(updates, "bucket long, weight double").toArrow()
+    out[fitted["bucket"].to_numpy()] = fitted["weight"].to_numpy()
     return out
 
 

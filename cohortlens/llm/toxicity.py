@@ -21,6 +21,8 @@ from cohortlens.llm.words import ROLL, mix, pieces
 
 BUCKETS = 1 << 20
 MAX_TRAINING_ROWS = 20_000
+#: Tasks that count n-grams of the training rows.
+SHARDS = 6
 LENGTHS = (3, 4, 5, 6)
 LEAST_RATIO = 1.5
 
@@ -42,7 +44,10 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_ratios(rows: DataFrame, smoothing: float = 1.0) -> np.ndarray:
-    """Log-count ratio of each bucket from rows (text, label); those near zero are returned as zero."""
+    """Log-count ratio of each bucket from rows (text, label); zero below LEAST_RATIO.
+
+    An n-gram less than 4.5 times as common in one class tells little, and is left out of the model.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sums a shard before it sends anything: at most one row a bucket leaves a task.
@@ -60,7 +65,7 @@ def log_ratios(rows: DataFrame, smoothing: float = 1.0) -> np.ndarray:
 
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     clean, toxic = (F.log((F.sum(c) + smoothing) / (sizes.get(y, 0) + 2 * smoothing)) for y, c in enumerate(("clean", "toxic")))
-    shards = rows.select("text", "label").repartition(linear.SHARDS)
+    shards = rows.select("text", "label").repartition(SHARDS)
     ratios = shards.mapInArrow(count, "bucket long, clean int, toxic int").groupBy("bucket").agg((toxic - clean).alias("ratio"))
     found = ratios.where(F.abs("ratio") >= LEAST_RATIO).toArrow()
     out = np.zeros(BUCKETS)

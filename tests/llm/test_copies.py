@@ -90,6 +90,21 @@ def test_exact_and_edited_benchmark_items_are_found(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [*range(len(ODD)), len(ODD) + 2]
 
 
+@pytest.mark.parametrize("copies", [5, 11, 60])
+def test_an_edited_item_is_found_however_often_it_stands(spark, copies):
+    item = prose(50, 30)
+    edited = swapped(item, *range(4, 30, 5))
+    texts = [f"{prose(100 + k, 40)} {edited} {prose(200 + k, 40)}" for k in range(copies)] + [prose(99, 300)]
+    benchmark = spark.createDataFrame([(7, item), (8, prose(51, 30))], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    words = [t.split() for t in texts]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, 7) for k in range(copies)]
+    # As good as aligning the item with every whole text.
+    hashed = [np.array([hash(w) for w in t]) for t in words]
+    for r in found:
+        assert r.similarity == pytest.approx(decontamination.similarity(np.array([hash(w) for w in item.split()]), hashed[r.doc_id]))
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert simhash.near_duplicates(none, 4, 4).count() == 0
