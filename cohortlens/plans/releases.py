@@ -3,6 +3,7 @@ report after each delivery of corrections."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from cohortlens.plans.report import REPORT_COLUMNS, write_report
 from cohortlens.sources import files, keyed_table, store
 from cohortlens.sources.tables import BATTING, read_inputs
 
+REPORTS_AT_ONCE = 4
 RELEASE_ORDER = ("player_id", "year_id", "stint", *[c for c, _ in BATTING if c not in cleaning.KEY])
 
 
@@ -60,14 +62,24 @@ def report_release_history(spark: SparkSession, input_dir: str, output_dir: str
         position, flags = store.materialize_all([
             (profiles.position_part(a), shared + "/player_position"), (profiles.flags_part(h), shared + "/ballot_flags"),
         ])
-    for name in todo:
-        if name != "base":
-            batting_jobs.apply_updates(updates.where(F.col("month") == name).drop("month"), table, name)
-        elif not store.current(spark, table):
-            keyed_table.replace(batting, table, cleaning.KEY, name)
-        careers = profiles.career_part(keyed_table.read(spark, table, batting.schema), w)
-        with store.new_version(spark, "report", reports, name) as folder:
-            write_report(store.shared(profiles.combine(careers, position, flags), folder + "/shared_profiles"), folder + "/report")
+
+    def written(careers: DataFrame) -> str:
+        folder = store.new_folder(reports)
+        write_report(store.shared(profiles.combine(careers, position, flags), folder + "/shared_profiles"), folder + "/report")
+        return folder
+
+    # A stored version never changes, so reports are written while later deliveries are merged.
+    with ThreadPoolExecutor(max_workers=REPORTS_AT_ONCE) as pool:
+        pending = []
+        for name in todo:
+            if name != "base":
+                batting_jobs.apply_updates(updates.where(F.col("month") == name).drop("month"), table, name)
+            elif not store.current(spark, table):
+                keyed_table.replace(batting, table, cleaning.KEY, name)
+            careers = profiles.career_part(keyed_table.read(spark, table, batting.schema), w)
+            pending.append((name, pool.submit(written, careers)))
+        for name, folder in pending:
+            store.commit(spark, reports, folder.result(), name)
     releases = store.versions(spark, reports)
     read = [
         files.read_report_csv(spark, v.folder + "/report", REPORT_COLUMNS).select(

@@ -53,8 +53,18 @@ def new_version(spark: SparkSession, job: str, output_dir: str | None = None, na
     version before stays current.
     """
     base = stored_at(spark, job, output_dir)
-    folder = f"{base}/{uuid4().hex}"
+    folder = new_folder(base)
     yield folder
+    commit(spark, base, folder, name)
+
+
+def new_folder(base: str) -> str:
+    """A folder in ``base`` for a version that ``commit`` makes current later."""
+    return f"{base}/{uuid4().hex}"
+
+
+def commit(spark: SparkSession, base: str, folder: str, name: str | None = None) -> None:
+    """Make the complete version in ``folder`` the current one of ``base``."""
     last = _committed(spark, base).agg(F.max("version")).first()[0] or 0
     record = spark.range(0, 1, 1, 1).select(
         F.lit(last + 1).cast("bigint").alias("version"), F.lit(name).cast("string").alias("name"),
