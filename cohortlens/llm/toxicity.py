@@ -2,8 +2,8 @@
 
 Each hashed n-gram of three to six characters has a log-count ratio: how much more
 often toxic training texts hold it than clean ones, smoothed.  A text's features are
-these ratios of the n-grams it holds; logistic regression weighs them.  N-grams with
-a ratio near zero add nothing and are left out.
+these ratios of the n-grams it holds; logistic regression weighs them.  N-grams seen
+in few texts, or about as often in both classes, tell little and are left out.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ MAX_TRAINING_ROWS = 20_000
 #: Tasks that count n-grams of the training rows.
 SHARDS = 6
 LENGTHS = (3, 4, 5, 6)
-LEAST_RATIO = 1.5
+#: Added to the texts that hold an n-gram, dealt to both classes by their size.
+SMOOTHING = 16.0
+LEAST_RATIO = 1.0
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +45,12 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(found)
 
 
-def log_ratios(rows: DataFrame, smoothing: float = 1.0) -> np.ndarray:
+def log_ratios(rows: DataFrame, smoothing: float = SMOOTHING) -> np.ndarray:
     """Log-count ratio of each bucket from rows (text, label); zero below LEAST_RATIO.
 
-    An n-gram less than 4.5 times as common in one class tells little, and is left out of the model.
+    Smoothing adds the same share to both classes, whatever their sizes.  An n-gram seen
+    once thus has a ratio near zero; equal counts would make it speak for the smaller
+    class, and every text in an unfamiliar language would look toxic.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,8 @@ def log_ratios(rows: DataFrame, smoothing: float = 1.0) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, held[0, used], held[1, used])], ["bucket", "clean", "toxic"])
 
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    clean, toxic = (F.log((F.sum(c) + smoothing) / (sizes.get(y, 0) + 2 * smoothing)) for y, c in enumerate(("clean", "toxic")))
+    added = smoothing / max(sum(sizes.values()), 1)
+    clean, toxic = (F.log(F.sum(c) / max(sizes.get(y, 0), 1) + added) for y, c in enumerate(("clean", "toxic")))
     shards = rows.select("text", "label").repartition(SHARDS)
     ratios = shards.mapInArrow(count, "bucket long, clean int, toxic int").groupBy("bucket").agg((toxic - clean).alias("ratio"))
     found = ratios.where(F.abs("ratio") >= LEAST_RATIO).toArrow()
@@ -82,5 +87,5 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     rows = linear.training_rows(documents, labels, "toxic", max_rows)
     ratio = log_ratios(rows)
     rows = rows.select("doc_id", "label", linear.feature_sets(ngrams, ratio != 0)("text").alias("features"))
-    weights = linear.fit(rows, BUCKETS, scale=ratio)
+    weights = linear.fit(rows, BUCKETS, scale=ratio, rate=0.3, l1=1.0)
     return linear.scorer(ngrams, np.append(weights[:-1] * ratio, weights[-1]))

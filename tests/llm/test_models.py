@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import language_model, packing, quality, search, toxicity
@@ -111,3 +112,14 @@ def test_search_matches_full_scoring(spark, shard_rows):
         own = sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)
         assert [r.score for r in own] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5])
         assert all(scores[r.doc_id] == pytest.approx(r.score) for r in own)
+
+
+def test_ngrams_of_clean_texts_do_not_speak_for_toxic(spark):
+    # Made-up words: "zorg" stands in all toxic texts, "quimvask" in one clean text only.
+    rows = [("zorg", 1)] * 10 + [("baran", 0)] * 189 + [("quimvask", 0)]
+    ratio = toxicity.log_ratios(spark.createDataFrame(rows, "text string, label int"))
+
+    def of(word):
+        return ratio[toxicity.ngrams(pa.array([word]))[1]]
+
+    assert (of("zorg") > 0).all() and (of("baran") < 0).all() and (of("quimvask") <= 0).all()
