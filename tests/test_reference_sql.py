@@ -3,7 +3,7 @@ smallest one and the one with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from cohortlens.plans import ballots, batting, comparisons, documents, fielding, lines, releases, report, sql_views, variants
+from cohortlens.plans import ballots, batting, careers, comparisons, documents, fielding, lines, releases, report, sql_views, variants
 from cohortlens.plans.sql_text import reference_sql
 from support import duck_for, rows_of
 
@@ -67,6 +67,8 @@ JOBS = {
     "ballots_to_induction": ballots.ballots_to_induction,
     "ballot_document_search": ballots.ballot_document_search,
     "sql_with_own_functions": sql_views.runs_by_decade,
+    "active_players_on_pace": careers.active_players_on_pace,
+    "similar_careers": careers.similar_careers,
 }
 
 
