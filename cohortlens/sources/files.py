@@ -65,9 +65,9 @@ def _strict(name: str, type_: str):
     return F.coalesce(value.try_cast(type_), F.when(value.isNotNull(), error))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV files, NULL as an empty field."""
-    df.write.options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = 0) -> None:
+    """Headed CSV files, NULL as an empty field; each has at most ``file_rows`` rows, if given."""
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order=None) -> None:
