@@ -118,16 +118,17 @@ def approx_distinct_players_per_season(spark: SparkSession, input_dir: str, lg_k
 def validate_batting(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine rows breaking the rate arithmetic; returns the quarantined rows.
 
-    One pass writes both tables as the two partitions of ``<version>/checked``:
-    ``clean=false`` is the quarantine (rows with their broken rules) and
-    ``clean=true`` the clean table.
+    Both tables are partitions of ``<version>/checked``: ``clean=false`` is the
+    quarantine (rows with their broken rules) and ``clean=true`` the clean table.
+    Each is written on its own, as a write that parts the rows sorts them in memory.
     """
     checked = cleaning.with_reasons(read_table(spark, input_dir, "batting"), BATTING_COUNTS)
     with store.new_version(spark, "validate_batting", output_dir) as folder:
-        path = folder + "/checked"
-        checked.withColumn("clean", F.size("reasons") == 0).write.partitionBy("clean").parquet(path)
-    stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(path)
-    return stored.where(~F.col("clean")).drop("clean")
+        quarantine, _ = store.materialize_all([
+            (checked.where(F.size("reasons") > 0), folder + "/checked/clean=false"),
+            (checked.where(F.size("reasons") == 0), folder + "/checked/clean=true"),
+        ])
+    return quarantine
 
 
 def merge_batting_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

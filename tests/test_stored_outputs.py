@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import cleaning, lines, ranking
 from cohortlens.plans import batting, documents, report
 from cohortlens.sources import files, keyed_table, store
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import BATTING, ddl, read_table
 from support import data, rows_of
 
 
@@ -107,6 +107,15 @@ def test_validation_split_is_complete(spark, tmp_path):
     assert rows_of(clean.unionByName(bad.drop("clean", "reasons")).collect()) == rows_of(original.collect())
 
 
+def test_validation_stores_an_empty_quarantine(spark, tmp_path):
+    row = ("a", 2000, 1, "T", "L", *[0] * (len(BATTING) - 5))
+    spark.createDataFrame([row], ddl(BATTING)).write.parquet(f"{tmp_path}/in/batting.parquet")
+    assert batting.validate_batting(spark, f"{tmp_path}/in", f"{tmp_path}/out").isEmpty()
+    checked = store.current(spark, f"{tmp_path}/out") + "/checked"
+    assert spark.read.parquet(checked + "/clean=false").isEmpty()
+    assert spark.read.parquet(checked + "/clean=true").count() == 1
+
+
 def test_document_quarantine_holds_unreadable_documents(spark, tmp_path):
     d = data("odd")
     documents.position_totals_from_docs(spark, d, str(tmp_path))
