@@ -40,6 +40,8 @@ ACCURACY = 10000
 # [-4, 4], so at most 8193 buckets per group.
 RATE_WIDTH = 1.0 / 1024
 RATE_SPAN = 4096
+# Pairs that one task of a pair join writes, about.
+TASK_PAIRS = 5_000_000
 
 
 def value_bounds(
@@ -228,6 +230,7 @@ def pairs_below(
     value: str,
     buckets: int = 32,
     accuracy: int = ACCURACY,
+    task_pairs: int = TASK_PAIRS,
 ) -> DataFrame:
     """Every (row, member) of the same group with ``member.value < row.value``.
 
@@ -235,9 +238,11 @@ def pairs_below(
     replicated to its own and every lower bucket and equi-joined with members on
     ``(group, bucket)``; lower buckets match outright and only the row's own
     bucket needs the value test.  Work is the output size plus one bucket per
-    row, never all pairs of a group.  The members' value comes out as
-    ``member_<value>``; other column names of the two sides must not clash
-    except ``group``.
+    row, never all pairs of a group.  The output is far larger than both sides,
+    so the number of tasks follows the pairs, not the bytes read: rows are also
+    cut into slices, each of which meets a copy of the bucket's members.  The
+    members' value comes out as ``member_<value>``; other column names of the two
+    sides must not clash except ``group``.
     """
     bounds = value_bounds(members.select(group, F.col(value).alias("__v")), group, "__v", buckets, accuracy)
     mb = with_bucket(members, bounds, group, value, buckets)
@@ -246,6 +251,12 @@ def pairs_below(
         "__bucket", F.explode(F.sequence(F.lit(0), F.col("__own")))
     )
     m = mb.withColumnRenamed(value, f"member_{value}")
-    joined = rb.join(m, [group, "__bucket"])
+    sizes = rows.groupBy(group).agg(F.count("*").alias("r")).join(members.groupBy(group).agg(F.count("*").alias("m")), group)
+    pairs = sizes.agg(F.sum(F.col("r") * F.col("m"))).first()[0] or 0
+    slices, tasks = pairs // (task_pairs * buckets) + 1, pairs // task_pairs + 1
+    cell = [group, "__bucket", "__slice"]
+    rb = rb.withColumn("__slice", F.pmod(F.xxhash64(*rows.columns), F.lit(slices)).cast("int")).repartition(tasks, *cell)
+    m = m.withColumn("__slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).repartition(tasks, *cell)
+    joined = rb.join(m, cell)
     keep = (F.col("__bucket") < F.col("__own")) | (F.col(f"member_{value}") < F.col(value))
-    return joined.where(keep).drop("__bucket", "__own")
+    return joined.where(keep).drop("__bucket", "__slice", "__own")

@@ -77,6 +77,15 @@ def test_pairs_below_brute_force(spark):
     assert got == want
 
 
+def test_pairs_are_dealt_by_their_number(spark):
+    members = spark.range(300).select(F.lit("A").alias("g"), F.col("id").alias("member_id"), (F.col("id") / 1000).alias("v"))
+    rows = spark.range(400).select(F.lit("A").alias("g"), F.col("id").alias("cand_id"), (F.col("id") / 400 + 1).alias("v"))
+    pairs = ranking.pairs_below(rows, members, "g", "v", 4, task_pairs=6_000)
+    assert pairs.distinct().count() == pairs.count() == 300 * 400
+    by_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) <= 300 * 400 / 3
+
+
 def test_no_cartesian_or_nested_loop(spark):
     df = spark.createDataFrame(sample_rows(), SCHEMA)
     plan = ranking.members_below(df, "g", "v", "m")._jdf.queryExecution().executedPlan().toString()
