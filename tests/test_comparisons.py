@@ -4,6 +4,7 @@ from fractions import Fraction
 
 from cohortlens.functions import parsing, rates
 from cohortlens.plans import comparisons, documents, report, sql_views
+from cohortlens.sources import store
 from pyspark.sql import functions as F
 from support import data
 
@@ -38,9 +39,10 @@ def test_unreadable_values_have_a_reason(spark):
 
 def test_strict_load_splits_every_collection(spark, tmp_path):
     found = documents.strict_document_load(spark, data("odd"), str(tmp_path))
+    version = store.current(spark, str(tmp_path))
     for name in ("batting_docs", "appearance_docs"):
-        loaded = spark.read.parquet(f"{tmp_path}/{name}/loaded")
-        aside = spark.read.parquet(f"{tmp_path}/{name}/quarantine")
+        loaded = spark.read.parquet(f"{version}/{name}/loaded")
+        aside = spark.read.parquet(f"{version}/{name}/quarantine")
         given = spark.read.parquet(f"{data('odd')}/{name}.parquet")
         assert loaded.count() + aside.count() == given.count()
         assert aside.drop("unreadable").exceptAll(given.select(aside.drop("unreadable").columns)).isEmpty()
