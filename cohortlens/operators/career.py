@@ -58,6 +58,13 @@ def career_sums(rows: DataFrame, keys=("player_id",)) -> DataFrame:
     )
 
 
+def added_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
+    """Career sums over the rows of both, which share no row."""
+    return sums.unionByName(more).groupBy("player_id").agg(
+        *[F.sum(c).alias(c) for c in ("num_m", "den", "total_ab")], F.max("last_year").alias("last_year")
+    )
+
+
 def career_rates(
     batting: DataFrame,
     weights: DataFrame,

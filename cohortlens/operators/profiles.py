@@ -17,7 +17,11 @@ from cohortlens.options import DEFAULT, ReportOptions
 
 def career_part(batting: DataFrame, weights: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
     """``player_id, num_m, den, total_ab, last_year, woba`` over weighted batting rows."""
-    sums = career.career_sums(career.weighted_rows(batting, weights, opts.null_counts))
+    return career_figures(career.career_sums(career.weighted_rows(batting, weights, opts.null_counts)), opts)
+
+
+def career_figures(sums: DataFrame, opts: ReportOptions = DEFAULT) -> DataFrame:
+    """The columns of ``career_part`` from career sums."""
     return sums.select(
         "player_id",
         "num_m",

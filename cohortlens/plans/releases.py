@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import cleaning, profiles
-from cohortlens.plans import batting as batting_jobs
+from cohortlens.operators import career, cleaning, profiles
 from cohortlens.plans.report import REPORT_COLUMNS, write_report
 from cohortlens.sources import files, keyed_table, store
 from cohortlens.sources.tables import BATTING, read_inputs
@@ -39,13 +38,45 @@ def _month(at: F.Column) -> F.Column:
     return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), day), "yyyy-MM")
 
 
+class _Careers:
+    """Player profiles while deliveries change the rows set apart in the batting table.
+
+    What the other rows add to each player's career is summed up once.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, schema, updates: DataFrame, appearances, halloffame, weights):
+        folder = store.job_dir(spark, "report_release_history_parts")
+        self.weights = weights
+        fixed = keyed_table.read(spark, table, schema, apart=False)
+        sums, position, flags, players = store.materialize_all([
+            (career.career_sums(career.weighted_rows(fixed, weights)), folder + "/fixed_sums"),
+            (profiles.position_part(appearances), folder + "/player_position"),
+            (profiles.flags_part(halloffame), folder + "/ballot_flags"),
+            (updates.select("player_id").distinct(), folder + "/corrected_players"),
+        ])
+        others = profiles.career_figures(sums.join(players, "player_id", "left_anti"))
+        self.others, self.sums, self.position, self.flags = store.materialize_all([
+            (profiles.combine(others, position, flags), folder + "/other_profiles"),
+            *[(part.join(players, "player_id", "left_semi"), f"{folder}/corrected_{name}")
+              for part, name in ((sums, "sums"), (position, "position"), (flags, "flags"))],
+        ])
+
+    def profiles(self, corrected: DataFrame, path: str) -> DataFrame:
+        """All profiles, with ``corrected`` as the rows set apart; those of corrected players are stored at ``path``."""
+        more = career.career_sums(career.weighted_rows(corrected, self.weights))
+        careers = profiles.career_figures(career.added_sums(self.sums, more))
+        return store.shared(profiles.combine(careers, self.position, self.flags), path).unionByName(self.others)
+
+
 def report_release_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report as published before any correction and after each monthly delivery of them.
 
-    Each delivery is merged into the stored batting table, of which only the files with
-    its keys are rewritten.  Then the report is published as a new version named by the
-    month; the one before any delivery is named 'base'.  With an ``output_dir``, deliveries
-    published there before are not handled again, so a run that stopped goes on where it was.
+    Each delivery is merged into the stored batting table.  The rows that any of the
+    deliveries corrects are set apart there first, so each rewrites these alone, and the
+    careers of all other players are computed once.  Then the report is published as a new
+    version named by the month; the one before any delivery is named 'base'.  With an
+    ``output_dir``, deliveries published there before are not handled again, so a run that
+    stopped goes on where it was.
     """
     base = output_dir.rstrip("/") if output_dir else store.job_dir(spark, "report_release_history")
     table, reports = base + "/batting", base + "/reports"
@@ -58,27 +89,30 @@ def report_release_history(spark: SparkSession, input_dir: str, output_dir: str
     published = {v.name for v in store.versions(spark, reports)}
     todo = [name for name in ("base", *months) if name not in published]
     if todo:
-        shared = store.job_dir(spark, "report_release_history_parts")
-        position, flags = store.materialize_all([
-            (profiles.position_part(a), shared + "/player_position"), (profiles.flags_part(h), shared + "/ballot_flags"),
-        ])
+        pending = updates.where(F.col("month").isin(todo))
+        if store.current(spark, table):
+            keyed_table.rewrite(table, pending, lambda rows: rows, batting.schema, apart=True)
+        else:
+            keyed_table.replace(batting, table, cleaning.KEY, "base", apart=pending)
+        careers = _Careers(spark, table, batting.schema, pending, a, h, w)
 
-    def written(careers: DataFrame) -> str:
+    def written(corrected: DataFrame) -> str:
         folder = store.new_folder(reports)
-        write_report(store.shared(profiles.combine(careers, position, flags), folder + "/shared_profiles"), folder + "/report")
+        write_report(careers.profiles(corrected, folder + "/corrected_profiles"), folder + "/report")
         return folder
 
     # A stored version never changes, so reports are written while later deliveries are merged.
     with ThreadPoolExecutor(max_workers=REPORTS_AT_ONCE) as pool:
-        pending = []
+        stored = []
         for name in todo:
             if name != "base":
-                batting_jobs.apply_updates(updates.where(F.col("month") == name).drop("month"), table, name)
-            elif not store.current(spark, table):
-                keyed_table.replace(batting, table, cleaning.KEY, name)
-            careers = profiles.career_part(keyed_table.read(spark, table, batting.schema), w)
-            pending.append((name, pool.submit(written, careers)))
-        for name, folder in pending:
+                delivery = updates.where(F.col("month") == name).drop("month")
+                keyed_table.rewrite_apart(
+                    spark, table, lambda rows, delivery=delivery: cleaning.merge_updates(rows, delivery), batting.schema, name
+                )
+            corrected = keyed_table.read(spark, table, batting.schema, apart=True)
+            stored.append((name, pool.submit(written, corrected)))
+        for name, folder in stored:
             store.commit(spark, reports, folder.result(), name)
     releases = store.versions(spark, reports)
     read = [

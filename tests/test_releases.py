@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,22 @@ def test_release_history_goes_on_after_a_stop(spark, tmp_path):
     assert rows_of(last.select(columns).collect()) == rows_of(report.report_after_updates(spark, d).select(columns).collect())
     before = report.overlooked_candidates(spark, d).select(columns)
     assert rows_of(first.where(F.col("release") == "base").select(columns).collect()) == rows_of(before.collect())
+
+
+def test_a_delivery_rewrites_only_corrected_rows(spark, tmp_path):
+    d, base = str(tmp_path / "tables"), str(tmp_path / "out")
+    shutil.copytree(data("sf0.001"), d, ignore=shutil.ignore_patterns("batting_updates*"))
+    # Two deliveries are enough.
+    few = read_table(spark, data("sf0.001"), "batting_updates").where("loaded_at between '2024-03-01' and '2024-04-30'")
+    few.write.parquet(d + "/batting_updates.parquet")
+    releases.report_release_history(spark, d, base)
+    batting, updates = read_table(spark, d, "batting"), read_table(spark, d, "batting_updates")
+    corrected = updates.select(*cleaning.KEY).distinct()
+    most = batting.join(corrected, list(cleaning.KEY), "left_semi").count() + corrected.count()
+    versions = store.versions(spark, base + "/batting")
+    assert len(versions) == 3 and most < batting.count() / 2
+    for version in versions[1:]:
+        files_of = [r.folder for r in spark.read.parquet(version.folder + "/groups").collect()]
+        assert spark.read.parquet(*[f for f in files_of if f.startswith(version.folder)]).count() <= most
+    merged = keyed_table.read(spark, base + "/batting", batting.schema)
+    assert rows_of(merged.collect()) == rows_of(cleaning.merge_updates(batting, updates).collect())

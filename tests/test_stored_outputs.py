@@ -140,3 +140,23 @@ def test_every_line_lands_in_exactly_one_class(spark):
         .unionByName(lines.rejects(c).select("file_name", "line_no"))
     )
     assert rows_of(keys.collect()) == rows_of(raw.select("file_name", "line_no").collect())
+
+
+def test_rows_set_apart_are_rewritten_alone(spark, tmp_path):
+    base, schema = str(tmp_path), "id long, part string, n long"
+    table = spark.range(3000).selectExpr("id % 1000 as id", "if(id % 7 = 0, null, 'a') as part", "id as n")
+    few = table.where("id % 50 = 0").select("id", "part")
+    keyed_table.replace(table, base, ["id", "part"], groups=8, apart=few)
+    assert rows_of(keyed_table.read(spark, base, schema).collect()) == rows_of(table.collect())
+    assert rows_of(keyed_table.read(spark, base, schema, apart=True).collect()) == rows_of(table.where("id % 50 = 0").collect())
+    others = set(keyed_table.read(spark, base, schema, apart=False).inputFiles())
+    keyed_table.rewrite_apart(spark, base, lambda rows: rows.where("id > 0").withColumn("n", F.lit(5).cast("long")), schema)
+    expected = table.where("id > 0").withColumn("n", F.expr("if(id % 50 = 0, 5, n)"))
+    assert set(keyed_table.read(spark, base, schema, apart=False).inputFiles()) == others
+    assert rows_of(keyed_table.read(spark, base, schema).collect()) == rows_of(expected.collect())
+    # Rows set apart are found by a change of any keys, and new keys can be set apart.
+    keyed_table.rewrite(base, few.where("id = 100"), lambda rows: rows.where("id != 100"), schema)
+    assert keyed_table.read(spark, base, schema, apart=True).count() == 0
+    keyed_table.rewrite(base, few.where("id = 150"), lambda rows: rows, schema, apart=True)
+    assert {r.id for r in keyed_table.read(spark, base, schema, apart=True).collect()} == {150}
+    assert rows_of(keyed_table.read(spark, base, schema).collect()) == rows_of(expected.where("id != 100").collect())
