@@ -114,6 +114,24 @@ def test_search_matches_full_scoring(spark, shard_rows):
         assert all(scores[r.doc_id] == pytest.approx(r.score) for r in own)
 
 
+def test_search_tasks_return_few_rows_that_are_not_among_the_best(spark, monkeypatch):
+    docs = documents(spark, [prose(k, 5 + k % 40) for k in range(600)])
+    queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    want = search.search(docs.coalesce(1), queries, 5).collect()
+    ranked, returned = search._ranked, []
+
+    def counted(found, k):
+        returned.append(found.count())
+        return ranked(found, k)
+
+    monkeypatch.setattr(search, "_ranked", counted)
+    monkeypatch.setattr(search, "FIRST_SAMPLE", 20)
+    got = search.search(docs.repartition(30), queries, 5).collect()
+    assert sorted(got) == sorted(want) and len(want) == 150
+    # Two samples come first.  Without their scores, 30 tasks would return five rows each for all 30 queries.
+    assert len(returned) == 3 and returned[0] == 150 and returned[-1] < 30 * 5 * 2 * search.GROWTH
+
+
 def test_ngrams_of_clean_texts_do_not_speak_for_toxic(spark):
     # Made-up words: "zorg" stands in all toxic texts, "quimvask" in one clean text only.
     rows = [("zorg", 1)] * 10 + [("baran", 0)] * 189 + [("quimvask", 0)]
